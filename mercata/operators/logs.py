@@ -27,8 +27,8 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
     return (_with_match(lines).where(F.col("_is_record"))
             .select("path", "line_no", g["client"].alias("client"),
                     g["time_text"].alias("time_text"), g["method"].alias("method"),
-                    g["url"].alias("url"), g["status"].cast("int").alias("status"),
-                    F.when(g["bytes"] != "-", g["bytes"]).cast("bigint").alias("bytes")))
+                    g["url"].alias("url"), g["status"].try_cast("int").alias("status"),
+                    F.when(g["bytes"] != "-", g["bytes"]).try_cast("bigint").alias("bytes")))
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:

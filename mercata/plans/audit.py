@@ -119,3 +119,72 @@ def audit_daily_publish(spark: SparkSession, data_dir: str,
     root = run_dir(spark, "audit-publish")
     return publish_daily_summary(spark, _changes(spark, data_dir),
                                  DirectoryTopics(f"{root}/topics"), f"{root}/summary", day)
+
+
+# Reference SQL (DuckDB dialect, over views named after the raw tables) that
+# states what the jobs above return; tests compare each job with its SQL.
+
+_DECODED_INSERTS = """
+WITH ins AS (
+  SELECT CASE WHEN json_valid(full_document) AND json_type(full_document) = 'OBJECT'
+              THEN full_document END AS j
+  FROM audit_changes WHERE operation_type = 'insert'),
+events AS (
+  SELECT json_extract_string(j, '$.type') AS type,
+         json_extract_string(j, '$.created_at') AS created_at,
+         json_extract_string(j, '$.details.type') AS details_type,
+         json_extract_string(j, '$.details.name') AS name,
+         json_extract_string(j, '$.details.action') AS action,
+         json_extract_string(j, '$.details.userId') AS user_id,
+         json_extract_string(j, '$.details.productId') AS product_id
+  FROM ins)
+"""
+
+AUDIT_ENVELOPE_DECODE_SQL = _DECODED_INSERTS + """
+SELECT type, created_at, details_type, name, action, user_id, product_id FROM events
+"""
+
+AUDIT_DAILY_SUMMARY_SQL = _DECODED_INSERTS + """
+SELECT product_id, name, action, count(*) AS count FROM events
+WHERE substring(created_at, 1, 10) = '2024-01-15'
+GROUP BY 1, 2, 3
+"""
+
+AUDIT_DAILY_PUBLISH_SQL = AUDIT_DAILY_SUMMARY_SQL
+
+AUDIT_SUMMARY_ALL_DAYS_SQL = _DECODED_INSERTS + """
+SELECT TRY_CAST(substring(created_at, 1, 10) AS DATE) AS day, product_id, name, action,
+       count(*) AS count
+FROM events
+WHERE regexp_matches(substring(created_at, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+  AND TRY_CAST(substring(created_at, 1, 10) AS DATE) IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+_CURRENT_DOCUMENTS = """
+WITH ranked AS (
+  SELECT document_id, full_document, cluster_time, operation_type,
+         row_number() OVER (PARTITION BY document_id ORDER BY cluster_time DESC, change_id DESC) AS rn
+  FROM audit_changes),
+cur AS (SELECT document_id, full_document, cluster_time FROM ranked
+        WHERE rn = 1 AND operation_type <> 'delete')
+"""
+
+AUDIT_DOCUMENT_MERGE_SQL = _CURRENT_DOCUMENTS + """
+SELECT document_id, full_document, cluster_time FROM cur
+"""
+
+AUDIT_EVENTS_BY_TYPE_SQL = _CURRENT_DOCUMENTS + """
+, docs AS (
+  SELECT document_id,
+         CASE WHEN json_valid(full_document) AND json_type(full_document) = 'OBJECT'
+              THEN full_document END AS j
+  FROM cur)
+SELECT document_id, json_extract_string(j, '$.type') AS type,
+       json_extract_string(j, '$.created_at') AS created_at,
+       json_extract_string(j, '$.details.name') AS name,
+       json_extract_string(j, '$.details.action') AS action,
+       json_extract_string(j, '$.details.userId') AS user_id,
+       json_extract_string(j, '$.details.productId') AS product_id
+FROM docs WHERE json_extract_string(j, '$.type') = 'ORDER'
+"""

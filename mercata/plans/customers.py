@@ -47,3 +47,71 @@ def orders_by_address(spark: SparkSession, data_dir: str, word: str = "widget")
 
 def customer_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duplicate_groups(_customers(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, over views named after the raw tables) that
+# states what the jobs above return; tests compare each job with its SQL.
+
+CUSTOMER_SURVEY_OPTIN_SQL = """
+SELECT id, name, email_preferences.categories.surveys AS surveys FROM customer_profiles
+"""
+
+CUSTOMERS_BY_SHIPPING_ZIP_SQL = """
+SELECT id, name FROM customer_profiles WHERE addresses['shipping'].zip_code = '40417'
+"""
+
+CUSTOMER_FIRST_ORDER_SQL = """
+SELECT id, name, orders[1].order_id AS first_order_id, orders[1].order_date AS first_order_date
+FROM customer_profiles
+"""
+
+CUSTOMER_ORDERS_FLAT_SQL = """
+SELECT c.id AS customer_id, c.name AS customer_name, u.o.order_id AS order_id
+FROM customer_profiles c, unnest(c.orders) AS u(o)
+"""
+
+CUSTOMER_ORDER_ITEMS_SQL = """
+SELECT c.id AS customer_id, c.name AS customer_name, u.o.order_id AS order_id,
+       v.i.name AS item_name, v.i.price AS price, v.i.qty AS qty,
+       CAST(v.i.price * v.i.qty AS DECIMAL(23, 2)) AS total_amount
+FROM customer_profiles c, unnest(c.orders) AS u(o), unnest(u.o.items) AS v(i)
+"""
+
+CUSTOMER_ADDRESSES_FLAT_SQL = """
+SELECT c.id AS customer_id, u.e.key AS address_type, u.e.value.city AS city,
+       u.e.value.state AS state, u.e.value.zip_code AS zip_code
+FROM customer_profiles c, unnest(map_entries(c.addresses)) AS u(e)
+"""
+
+DISTINCT_ITEM_NAMES_SQL = """
+SELECT DISTINCT v.i.name AS name
+FROM customer_profiles c, unnest(c.orders) AS u(o), unnest(u.o.items) AS v(i)
+"""
+
+ORDERS_BY_ADDRESS_SQL = """
+SELECT c.name AS cust_name, a.e.value.city AS cust_city, a.e.value.state AS cust_state,
+       a.e.value.zip_code AS cust_zip, count(DISTINCT u.o.order_id) AS order_count,
+       CAST(sum(v.i.price * v.i.qty) AS DECIMAL(33, 2)) AS order_amount
+FROM customer_profiles c, unnest(c.orders) AS u(o), unnest(u.o.items) AS v(i),
+     unnest(map_entries(c.addresses)) AS a(e)
+WHERE contains(lower(v.i.name), 'widget')
+GROUP BY 1, 2, 3, 4
+"""
+
+CUSTOMER_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE keys AS (
+  SELECT id, 'n:' || regexp_replace(regexp_replace(lower(name), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g') AS k
+  FROM customer_profiles WHERE name IS NOT NULL
+  UNION ALL
+  SELECT id, 'a:' || addresses['shipping'].city || chr(1) || addresses['shipping'].state || chr(1)
+         || addresses['shipping'].zip_code
+  FROM customer_profiles
+  WHERE addresses['shipping'].city IS NOT NULL AND addresses['shipping'].state IS NOT NULL
+    AND addresses['shipping'].zip_code IS NOT NULL),
+edges AS (SELECT DISTINCT a.id AS src, b.id AS dst FROM keys a JOIN keys b ON a.k = b.k),
+reach(id, g) AS (
+  SELECT id, id FROM customer_profiles
+  UNION
+  SELECT e.dst, r.g FROM reach r JOIN edges e ON e.src = r.id)
+SELECT id, min(g) AS group_id FROM reach GROUP BY id
+"""

@@ -48,3 +48,41 @@ def log_collection(spark: SparkSession, data_dir: str, host: str | None = None)
         events = stream_table(spark, data_dir, TABLE).select("path", "line")
         run_to_end(streams.collect(events, host, f"{root}/store", f"{root}/checkpoint"))
     return streams.read_collected(spark, f"{root}/store")
+
+
+# Reference SQL (DuckDB dialect, over views named after the raw tables) that
+# states what the jobs above return; tests compare each job with its SQL.
+
+_ACCESS_RECORDS = r"""
+WITH rec AS (
+  SELECT path, line_no,
+         regexp_extract(line, '(?s)^(\S+) \S+ \S+ \[([^\]]*)\] "(\S+) (\S+) (\S+)" ([0-9]{3}) ([0-9]+|-)(.*)$',
+                        ['client', 'time_text', 'method', 'url', 'protocol', 'status', 'bytes', 'rest']) AS m
+  FROM server_log_lines
+  WHERE regexp_full_match(line, '(?s)^(\S+) \S+ \S+ \[([^\]]*)\] "(\S+) (\S+) (\S+)" ([0-9]{3}) ([0-9]+|-)(.*)$')),
+records AS (
+  SELECT path, line_no, m.client AS client, m.time_text AS time_text, m.method AS method,
+         m.url AS url, CAST(m.status AS INTEGER) AS status,
+         CASE WHEN m.bytes = '-' THEN NULL ELSE TRY_CAST(m.bytes AS BIGINT) END AS bytes
+  FROM rec)
+"""
+
+LOG_LINE_PARSE_SQL = _ACCESS_RECORDS + """
+SELECT path, line_no, client, time_text, method, url, status, bytes FROM records
+"""
+
+LOG_HOURLY_STATUS_COUNTS_SQL = _ACCESS_RECORDS + r"""
+, hours AS (
+  SELECT timezone('UTC', date_trunc('hour', TRY_CAST(time_text AS TIMESTAMP))) AS hour, status, bytes
+  FROM records
+  WHERE regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?'))
+SELECT hour, status, count(*) AS requests, sum(bytes) AS bytes
+FROM hours WHERE hour IS NOT NULL GROUP BY 1, 2
+"""
+
+LOG_TOP_CLIENTS_SQL = _ACCESS_RECORDS + """
+, counts AS (SELECT client, count(*) AS requests FROM records GROUP BY client)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, client ASC) AS INTEGER) AS rank, client,
+       requests
+FROM counts QUALIFY rank <= 10
+"""

@@ -164,3 +164,188 @@ def vip_lookup_load(spark: SparkSession, data_dir: str, table: str = "vip_client
     """Replace the VIP lookup table with the names of ``vip_names`` and read it back."""
     return catalog.load_lookup_table(spark, table, _vips(spark, data_dir),
                                      run_dir(spark, "vip-lookup"))
+
+
+# Reference SQL (DuckDB dialect, over views named after the raw tables) that
+# states what the jobs above return; tests compare each job with its SQL.
+
+_REAL_LINES = "NOT (rowid IS NULL AND orderdate IS NULL)"
+
+MONTHLY_SALES_STATS_SQL = f"""
+SELECT ordermonthyear AS order_month, count(*) AS order_count, sum(saleamount) AS total_sales,
+       avg(saleamount) AS avg_sales, min(saleamount) AS min_sales, max(saleamount) AS max_sales
+FROM sales_all_years WHERE {_REAL_LINES} AND ordermonthyear IS NOT NULL
+GROUP BY 1 ORDER BY 1 DESC
+"""
+
+MONTHLY_CATEGORY_STATS_SQL = f"""
+SELECT ordermonthyear AS order_month, productcategory AS category, count(*) AS order_count,
+       sum(saleamount) AS total_sales, avg(saleamount) AS avg_sales,
+       min(saleamount) AS min_sales, max(saleamount) AS max_sales
+FROM sales_all_years WHERE {_REAL_LINES} AND ordermonthyear IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PRODUCT_SALES_SQL = f"""
+SELECT productcategory, productsubcategory, productkey, sum(saleamount) AS total_sales
+FROM sales_all_years WHERE yr = 2021 AND {_REAL_LINES}
+GROUP BY 1, 2, 3
+"""
+
+PRODUCT_SALES_HAVING_SQL = f"""
+SELECT productcategory, productsubcategory, productkey, sum(saleamount) AS total_sales
+FROM sales_all_years WHERE yr = 2021 AND {_REAL_LINES}
+GROUP BY 1, 2, 3 HAVING sum(saleamount) > 100000
+"""
+
+SALES_GROUPING_SETS_SQL = f"""
+SELECT ordermonthyear AS order_month, productcategory AS category, sum(saleamount) AS total_sales
+FROM sales_all_years WHERE {_REAL_LINES}
+GROUP BY GROUPING SETS ((ordermonthyear), (productcategory))
+"""
+
+SALES_GROUPING_SETS_ID_SQL = f"""
+SELECT ordermonthyear AS order_month, productcategory AS category,
+       CAST(grouping(ordermonthyear, productcategory) AS INTEGER) AS grp,
+       sum(saleamount) AS total_sales
+FROM sales_all_years WHERE {_REAL_LINES}
+GROUP BY GROUPING SETS ((ordermonthyear, productcategory), (ordermonthyear), (productcategory))
+"""
+
+SALES_CUBE_SQL = f"""
+SELECT ordermonthyear AS order_month, productcategory AS category,
+       CAST(grouping(ordermonthyear, productcategory) AS INTEGER) AS grp,
+       sum(saleamount) AS total_sales
+FROM sales_all_years WHERE {_REAL_LINES}
+GROUP BY CUBE (ordermonthyear, productcategory)
+"""
+
+SALES_ROLLUP_SQL = f"""
+SELECT ordermonthyear AS order_month, productcategory AS category,
+       CAST(grouping(ordermonthyear, productcategory) AS INTEGER) AS grp,
+       sum(saleamount) AS total_sales
+FROM sales_all_years WHERE {_REAL_LINES}
+GROUP BY ROLLUP (ordermonthyear, productcategory)
+"""
+
+AVG_PROJECT_DURATION_SQL = f"""
+SELECT productcategory, productsubcategory, CAST(year(orderdate) AS INTEGER) AS y,
+       CAST(month(orderdate) AS INTEGER) AS m, avg(projectcompletedate - orderdate) AS duration
+FROM sales_all_years WHERE {_REAL_LINES}
+GROUP BY 1, 2, 3, 4 ORDER BY 3, 4
+"""
+
+REGION_WHAT_IF_SQL = f"""
+SELECT CASE WHEN lower(region) IN ('west', 'south') THEN 'Southwest' ELSE region END AS new_region,
+       CAST(year(orderdate) AS INTEGER) AS y, sum(saleamount) AS total_sales
+FROM sales_all_years WHERE {_REAL_LINES}
+GROUP BY 1, 2
+"""
+
+CLIENT_COMPOSITE_KEYS_SQL = r"""
+WITH p AS (
+  SELECT name, regexp_replace(lower(name), '[^a-z0-9]', '', 'g') AS stripped,
+         CASE WHEN regexp_matches(summaryquote, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#\s]+')
+              THEN regexp_extract(summaryquote, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#\s]+([^?#]*)', 1)
+         END AS path
+  FROM company_listing)
+SELECT name, stripped, path, substring(path, 9, 4) AS symbol_fixed,
+       CASE WHEN strpos(path, '/') > 0 AND strpos(substring(path, strpos(path, '/') + 1), '/') > 0
+            THEN substring(path, strpos(path, '/') + strpos(substring(path, strpos(path, '/') + 1), '/') + 1, 4)
+            ELSE substring(path, 1, 4) END AS symbol_after_slash,
+       stripped || '-' || substring(path, 9, 4) AS cust_key
+FROM p
+"""
+
+SALES_QUOTE_AMOUNTS_SQL = """
+SELECT orderid, orderdate, quantity, rate, discountpct,
+       quantity * rate * (1 - discountpct) AS quote_amt,
+       round(quantity * rate * (1 - discountpct)) AS quote_amt_round
+FROM sales_all_years
+"""
+
+WAGE_MARGIN_BOUNDS_SQL = """
+SELECT rowid, wagemargin, CAST(floor(wagemargin) AS BIGINT) AS wage_margin_floor,
+       CAST(ceil(wagemargin) AS BIGINT) AS wage_margin_ceil
+FROM sales_all_years
+"""
+
+SALES_PROJECT_DURATIONS_SQL = """
+SELECT orderid, orderdate, projectcompletedate,
+       CAST(projectcompletedate - orderdate AS INTEGER) AS duration
+FROM sales_all_years
+"""
+
+SALES_MONTH_ENDS_SQL = """
+SELECT DISTINCT last_day(orderdate) AS month_end, orderdate
+FROM sales_all_years WHERE orderdate IS NOT NULL
+"""
+
+SALES_SIZE_BUCKETS_SQL = """
+SELECT orderid, saleamount,
+       CASE WHEN saleamount > 5000 THEN 1 ELSE 0 END AS large_sale,
+       CASE WHEN saleamount > 5000 THEN 'large' WHEN saleamount > 1000 THEN 'medium'
+            ELSE 'small' END AS sales_size
+FROM sales_all_years
+"""
+
+SALES_PROJECTION_SQL = """
+SELECT orderdate AS order_date, saleamount AS sales, rowid AS row_num FROM sales_all_years
+"""
+
+SALES_DATE_RANGE_SQL = f"""
+SELECT rowid, orderid, orderdate, companyname, saleamount
+FROM sales_all_years
+WHERE yr = 2021 AND {_REAL_LINES} AND orderdate BETWEEN DATE '2021-03-01' AND DATE '2021-06-30'
+"""
+
+SALES_CLIENT_JOIN_COUNT_SQL = f"""
+SELECT (SELECT count(*) FROM sales_all_years WHERE {_REAL_LINES}) AS rows_before,
+       (SELECT count(*) FROM sales_all_years s JOIN company_listing c ON s.companyname = c.name
+        WHERE {_REAL_LINES}) AS rows_after
+"""
+
+CLIENT_SALES_SQL = f"""
+SELECT c.marketcaplabel, c.marketcapamount, c.name, c.ipoyear, c.symbol,
+       count(DISTINCT s.orderid) AS order_count, sum(s.saleamount) AS total_sales
+FROM sales_all_years s JOIN company_listing c ON s.companyname = c.name
+WHERE {_REAL_LINES}
+GROUP BY 1, 2, 3, 4, 5 ORDER BY 2 DESC
+"""
+
+VIP_SALES_ROWS_SQL = f"""
+SELECT rowid, orderid, orderdate, companyname, productcategory, saleamount
+FROM sales_all_years
+WHERE {_REAL_LINES} AND companyname IN (SELECT name FROM vip_names)
+"""
+
+VIP_CATEGORY_SALES_SQL = f"""
+SELECT companyname, productcategory, count(DISTINCT orderid) AS order_count,
+       sum(saleamount) AS total_sales
+FROM sales_all_years
+WHERE {_REAL_LINES} AND companyname IN (SELECT name FROM vip_names)
+GROUP BY 1, 2
+"""
+
+VIP_CLIENT_SALES_SQL = f"""
+SELECT s.companyname, s.productcategory, c.marketcaplabel, c.marketcapamount, c.ipoyear,
+       c.symbol, count(DISTINCT s.orderid) AS order_count, sum(s.saleamount) AS total_sales
+FROM (SELECT * FROM sales_all_years
+      WHERE {_REAL_LINES} AND companyname IN (SELECT name FROM vip_names)) s
+JOIN company_listing c ON s.companyname = c.name
+GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+SALES_EXACT_DUPLICATES_SQL = f"""
+SELECT rowid, orderid, copies FROM (
+  SELECT *, count(*) AS copies FROM sales_all_years WHERE {_REAL_LINES} GROUP BY ALL)
+WHERE copies > 1
+"""
+
+SALES_PARTITIONED_WRITE_SQL = """
+SELECT yr, count(*) AS rows FROM sales_all_years GROUP BY yr
+"""
+
+VIP_LOOKUP_LOAD_SQL = """
+SELECT name FROM vip_names
+"""

@@ -64,3 +64,44 @@ def visit_country_action_counts(spark: SparkSession, data_dir: str) -> DataFrame
                                    f"{root}/checkpoint")
         streams.run_to_end(q)
     return streams.read_batch_table(spark, f"{root}/counts", latest_only=True)
+
+
+# Reference SQL (DuckDB dialect, over views named after the raw tables) that
+# states what the jobs above return; tests compare each job with its SQL.
+
+DECODED_VISITS_SQL = """
+WITH raw AS (SELECT try(decode(value)) AS t FROM visit_messages),
+obj AS (SELECT CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j FROM raw),
+visits AS (
+  SELECT json_extract_string(j, '$.visitDate') AS visit_date,
+         json_extract_string(j, '$.country') AS country,
+         json_extract_string(j, '$.lastAction') AS last_action,
+         json_extract_string(j, '$.duration') AS duration
+  FROM obj),
+timed AS (
+  SELECT *, CASE WHEN regexp_matches(visit_date, '^-?[0-9]+$')
+                 THEN TRY_CAST(visit_date AS BIGINT) END AS ms,
+         TRY_CAST(duration AS DOUBLE) AS d
+  FROM visits)
+"""
+
+VISIT_DECODE_SQL = DECODED_VISITS_SQL + """
+SELECT visit_date, country, last_action, duration FROM visits
+"""
+
+VISIT_CART_FEED_SQL = DECODED_VISITS_SQL + """
+SELECT coalesce(visit_date, 'null') || ',' || coalesce(country, 'null') || ','
+       || coalesce(last_action, 'null') || ',' || coalesce(duration, 'null') AS value
+FROM visits WHERE last_action = 'SHOPPING_CART'
+"""
+
+VISIT_COUNTRY_ACTION_COUNTS_SQL = DECODED_VISITS_SQL + """
+SELECT country, last_action, count(*) AS visits FROM visits GROUP BY 1, 2
+"""
+
+VISIT_HOURLY_ACTION_TOTALS_SQL = DECODED_VISITS_SQL + """
+SELECT to_timestamp(CAST(floor(ms / 3600000) AS BIGINT) * 3600) AS window_start,
+       to_timestamp(CAST(floor(ms / 3600000) AS BIGINT) * 3600 + 3600) AS window_end,
+       last_action, count(*) AS visits, sum(d) AS total_duration
+FROM timed WHERE ms IS NOT NULL GROUP BY 1, 2, 3
+"""
