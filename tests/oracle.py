@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import glob
+import io
 import math
 import os
 from decimal import Decimal
@@ -73,3 +75,11 @@ def compare(spark_rows, duck_rows) -> str | None:
         if not _same(a, b):
             return f"row {i}: {a!r} != {b!r}"
     return None
+
+
+def formatted_plan(df) -> str:
+    """The text of ``df.explain("formatted")``."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
