@@ -111,30 +111,40 @@ def _link_keys(customers: DataFrame) -> DataFrame:
 def duplicate_groups(customers: DataFrame) -> DataFrame:
     """Group customers linked by equal normalised names or equal shipping addresses.
 
-    Groups are connected components of the links, found by min-label
-    propagation over the bipartite graph of customers and keys: each round,
-    every key takes the smallest label of its members and every customer the
-    smallest label of its keys. Each round is two aggregations; nothing is
-    paired within a key, so a key shared by many customers costs one partial
-    aggregate, not a quadratic number of pairs. Labels are checkpointed each
-    round to keep the plan short. The result is one row per customer with
-    ``group_id`` the smallest id of its group.
+    Groups are connected components of the links, over the bipartite graph
+    of customers and keys. Every customer carries a label, initially its own
+    id, that only ever drops to another id of its group. Each round:
+
+    1. every key takes the smallest label of its members, and every
+       customer the smallest label offered by its keys;
+    2. every customer then jumps to its label's label, which halves the
+       length of label chains, so long chains of links settle in a
+       logarithmic number of rounds instead of one round per link.
+
+    Nothing is paired within a key: a key shared by many customers costs one
+    partial aggregate, not a quadratic number of pairs. Each round's labels
+    are checkpointed to the shared folder with a flag for the labels that
+    dropped, so the plan stays short, a lost executor recomputes at most one
+    round, and the stop test reads the checkpoint without a shuffle. When no
+    label drops, every customer holds the smallest id of its group.
     """
-    members = _link_keys(customers)
-    members = cut_lineage(members)
-    labels = customers.select("id", F.col("id").alias("label"))
-    labels = cut_lineage(labels)
+    members = cut_lineage(_link_keys(customers))
+    labels = cut_lineage(customers.select("id", F.col("id").alias("label"),
+                                          F.lit(True).alias("dropped")))
     while True:
-        key_label = (members.join(labels, "id").groupBy("key")
+        active = labels.select("id", "label")
+        key_label = (members.join(active, "id").groupBy("key")
                      .agg(F.min("label").alias("key_label")))
         offered = (members.join(key_label, "key").groupBy("id")
                    .agg(F.min("key_label").alias("offer")))
-        new_labels = (labels.join(offered, "id", "left")
-                      .select("id", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        new_labels = cut_lineage(new_labels)
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") < F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+        hooked = (active.join(offered, "id", "left")
+                  .select("id", F.col("label").alias("old"),
+                          F.least("label", F.coalesce("offer", "label")).alias("label")))
+        parents = hooked.select(F.col("id").alias("label"), F.col("label").alias("grand"))
+        jumped = (hooked.join(parents, "label", "left")
+                  .select("id", "old", F.least("label", F.coalesce("grand", "label")).alias("label")))
+        labels = cut_lineage(jumped.select("id", "label",
+                                           (F.col("label") < F.col("old")).alias("dropped")))
+        if labels.where("dropped").isEmpty():
             break
     return labels.select("id", F.col("label").alias("group_id"))

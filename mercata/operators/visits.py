@@ -7,7 +7,7 @@ batch and streaming DataFrames alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.dates import floor_epoch_millis
@@ -80,24 +80,37 @@ def event_time(visits: DataFrame) -> DataFrame:
 
 
 def abandoned_cart_sessions(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Visit sessions per country that reached the cart but had no payment step after it.
+    """Visit sessions per country that reached the cart with no payment step after it.
 
     A session is a run of a country's visits, in event-time order, with no
-    gap longer than ``gap_minutes``. Sessions are cut with the built-in
-    ``session_window``, which merges sorted visits per key; the cart and
-    payment times per session are then compared.
+    gap of ``gap_minutes`` or more; it ends ``gap_minutes`` after its last
+    visit. Visits are first aggregated per country and time slot of width
+    ``gap_minutes``: two visits in one slot are less than a gap apart, so a
+    slot never spans two sessions. Sessions are then cut between slots,
+    with a window over one country's slots, which holds one row per slot in
+    use, however many visits a hot country has. The aggregation is partial
+    before the shuffle, so no task ever holds a country's raw visits.
     """
-    timed = event_time(visits)
-    sessions = (timed.groupBy("country",
-                              F.session_window("event_time", f"{gap_minutes} minutes")
-                              .alias("session"))
-                .agg(F.count(F.lit(1)).alias("visits"),
-                     F.max(F.when(F.col("last_action") == CART_ACTION,
-                                  F.col("event_time"))).alias("last_cart"),
-                     F.max(F.when(F.col("last_action") == PAYMENT_ACTION,
-                                  F.col("event_time"))).alias("last_payment")))
-    return (sessions.where(F.col("last_cart").isNotNull()
-                           & (F.col("last_payment").isNull()
-                              | (F.col("last_payment") < F.col("last_cart"))))
-            .select("country", F.col("session.start").alias("session_start"),
-                    F.col("session.end").alias("session_end"), "visits", "last_cart"))
+    gap_ms = gap_minutes * 60_000
+    ms = event_millis()
+    slots = (visits.where(ms.isNotNull())
+             .groupBy("country", F.floor(ms / F.lit(gap_ms)).alias("slot"))
+             .agg(F.min(ms).alias("first_ms"), F.max(ms).alias("last_ms"),
+                  F.count(F.lit(1)).alias("visits"),
+                  F.max(F.when(F.col("last_action") == CART_ACTION, ms)).alias("cart_ms"),
+                  F.max(F.when(F.col("last_action") == PAYMENT_ACTION, ms)).alias("pay_ms")))
+    by_time = Window.partitionBy("country").orderBy("slot")
+    starts = (F.col("first_ms") - F.lag("last_ms").over(by_time)) >= F.lit(gap_ms)
+    numbered = (slots.withColumn("starts", F.coalesce(starts, F.lit(True)).cast("int"))
+                .withColumn("session", F.sum("starts").over(
+                    by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    sessions = (numbered.groupBy("country", "session")
+                .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
+                     F.sum("visits").alias("visits"), F.max("cart_ms").alias("cart_ms"),
+                     F.max("pay_ms").alias("pay_ms")))
+    return (sessions.where(F.col("cart_ms").isNotNull()
+                           & (F.col("pay_ms").isNull() | (F.col("pay_ms") < F.col("cart_ms"))))
+            .select("country",
+                    F.timestamp_millis("first_ms").alias("session_start"),
+                    F.timestamp_millis(F.col("last_ms") + F.lit(gap_ms)).alias("session_end"),
+                    "visits", F.timestamp_millis("cart_ms").alias("last_cart")))
