@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.operators import audit as ops
-from mercata.sources import files
+from mercata.sources import files, jdbc
 from mercata.sources.tables import read_table
 from mercata.sources.topics import DirectoryTopics, KafkaTopics
 from mercata.workspace import run_dir
@@ -93,14 +93,15 @@ def summary_topic(day: str) -> str:
 
 
 def publish_daily_summary(spark: SparkSession, changes: DataFrame,
-                          topics: DirectoryTopics | KafkaTopics, table_path: str,
+                          topics: DirectoryTopics | KafkaTopics, table: str | jdbc.Table,
                           day: str | None = None) -> DataFrame:
     """Publish one day's audit summary to ``<day>-eventlog-summary`` and a new table.
 
-    ``day`` defaults to today (UTC) and is read once, for both the filter
-    and the topic name. The table is created first and the job fails if it
-    already exists, before anything is published. The summary is computed
-    once: the topic is fed from the stored table.
+    ``table`` is a Parquet path or a database table. ``day`` defaults to
+    today (UTC) and is read once, for both the filter and the topic name.
+    The table is created first and the job fails if it already exists,
+    before anything is published. The summary is computed once: the topic
+    is fed from the stored table.
     """
     day = day or dt.datetime.now(dt.timezone.utc).date().isoformat()
     envelopes = ops.insert_envelopes(changes)
@@ -108,8 +109,12 @@ def publish_daily_summary(spark: SparkSession, changes: DataFrame,
                  FEED_TOPIC)
     feed = topics.read(spark, FEED_TOPIC).select(F.col("value").cast("string").alias("value"))
     summary = ops.daily_summary(ops.decode_envelopes(feed), day)
-    files.write_parquet(summary, table_path, mode="errorifexists")
-    stored = spark.read.parquet(table_path)
+    if isinstance(table, jdbc.Table):
+        jdbc.write(summary, table.db, table.name, mode="errorifexists")
+        stored = jdbc.lowercase_columns(jdbc.read_table(spark, table.db, table.name))
+    else:
+        files.write_parquet(summary, table, mode="errorifexists")
+        stored = spark.read.parquet(table)
     topics.write(ops.summary_messages(stored), summary_topic(day))
     return stored
 

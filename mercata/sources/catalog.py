@@ -67,3 +67,13 @@ def reformat_csv_table(spark: SparkSession, name: str, options: dict[str, str])
     spark.sql(f"ALTER TABLE {_quote(name)} SET SERDEPROPERTIES ({props})")
     spark.catalog.refreshTable(name)
     return spark.table(name)
+
+
+def query_view(df: DataFrame, view: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Name ``df`` as a temporary view and run ``sql`` over it.
+
+    Values go in through named parameters (``:name`` in ``sql``), never by
+    pasting text into the statement.
+    """
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql, args=args or {})
