@@ -303,9 +303,19 @@ def vip_client_sales(sales: DataFrame, vips: DataFrame, clients: DataFrame) -> D
 
 
 def exact_duplicates(sales: DataFrame) -> DataFrame:
-    """Lines that occur more than once as identical rows, with their copy count."""
-    return (clean_lines(sales)
-            .groupBy(*sales.columns)
+    """Lines that occur more than once as identical rows, with their copy count.
+
+    Two passes keep the shuffle small. The first shuffles only a 64-bit
+    hash of each row with a partial count; a row whose hash occurs once is
+    certainly unique. The second groups exactly, on every column, only the
+    rows whose hash repeats, so hash collisions never merge distinct rows.
+    """
+    lines = clean_lines(sales)
+    row_hash = F.xxhash64(*[F.col(c) for c in sales.columns]).alias("row_hash")
+    repeated = (lines.groupBy(row_hash).agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("row_hash"))
+    candidates = lines.withColumn("row_hash", row_hash).join(repeated, "row_hash", "left_semi")
+    return (candidates.groupBy(*sales.columns)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select("rowid", "orderid", "copies"))

@@ -32,6 +32,20 @@ def declare_partitioned_table(spark: SparkSession, name: str, schema: T.StructTy
               f"LOCATION {_sql_text(location)}")
 
 
+def attach_partitions(spark: SparkSession, name: str, column: str,
+                      locations: dict[object, str]) -> DataFrame:
+    """Attach existing directories as partitions of a declared partitioned table.
+
+    ``locations`` maps a partition value (such as a year) to the folder that
+    already holds its files; nothing is copied.
+    """
+    for value, location in locations.items():
+        literal = _sql_text(value) if isinstance(value, str) else str(value)
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS PARTITION "
+                  f"({_quote(column)} = {literal}) LOCATION {_sql_text(location)}")
+    return spark.table(name)
+
+
 def insert_into(df: DataFrame, name: str, overwrite: bool = False) -> None:
     """Insert ``df`` into a declared table, matching columns by name."""
     table_cols = df.sparkSession.table(name).columns

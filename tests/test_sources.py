@@ -93,3 +93,37 @@ def test_envelope_round_trip(spark):
     (dec,) = audit_ops.decode_envelopes(audit_ops.insert_envelopes(changes)).collect()
     assert json.loads(env.value)["payload"] == rows[0][3]
     assert dec.type == "ORDER" and dec.name is None
+
+
+def test_attached_year_directories_form_one_table(spark, sf001, tmp_path):
+    from pyspark.sql import types as T
+    sales_rows = spark.read.parquet(f"{sf001}/sales_all_years.parquet").select(
+        "rowid", "saleamount", "yr")
+    years = {}
+    for yr in (2019, 2020):
+        folder = str(tmp_path / f"sales_{yr}")
+        sales_rows.where(f"yr = {yr}").drop("yr").write.parquet(folder)
+        years[yr] = folder
+    schema = T.StructType([T.StructField("rowid", T.LongType()),
+                           T.StructField("saleamount", T.DoubleType()),
+                           T.StructField("yr", T.IntegerType())])
+    catalog.declare_partitioned_table(spark, "sales_attached_test", schema, ["yr"],
+                                      str(tmp_path / "table"))
+    table = catalog.attach_partitions(spark, "sales_attached_test", "yr", years)
+    got = {r.yr: r.n for r in table.groupBy("yr").count().withColumnRenamed("count", "n")
+           .collect()}
+    want = {r.yr: r.n for r in sales_rows.where("yr IN (2019, 2020)").groupBy("yr").count()
+            .withColumnRenamed("count", "n").collect()}
+    assert got == want
+
+
+def test_csv_files_convert_to_uncompressed_parquet(spark, tmp_path):
+    from mercata.sources import files
+    src = tmp_path / "csv"
+    src.mkdir()
+    # Made-up listing file with a quoted comma.
+    (src / "a.csv").write_text('Name,IPOyear\n"Lumpra, Inc",2010\nPralo Corp,\n')
+    out = files.csv_to_parquet(spark, str(src), str(tmp_path / "pq"))
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(
+        [("Lumpra, Inc", 2010), ("Pralo Corp", None)], key=str)
+    assert dict(out.dtypes)["IPOyear"] == "int"
