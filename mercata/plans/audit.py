@@ -126,7 +126,7 @@ def audit_daily_publish(spark: SparkSession, data_dir: str,
                                  DirectoryTopics(f"{root}/topics"), f"{root}/summary", day)
 
 
-# Reference SQL (DuckDB dialect, over views named after the raw tables) that
+# Expected-result SQL (DuckDB dialect, over views named after the raw tables) that
 # states what the jobs above return; tests compare each job with its SQL.
 
 _DECODED_INSERTS = """

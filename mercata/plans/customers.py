@@ -49,7 +49,7 @@ def customer_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duplicate_groups(_customers(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, over views named after the raw tables) that
+# Expected-result SQL (DuckDB dialect, over views named after the raw tables) that
 # states what the jobs above return; tests compare each job with its SQL.
 
 CUSTOMER_SURVEY_OPTIN_SQL = """

@@ -50,7 +50,7 @@ def log_collection(spark: SparkSession, data_dir: str, host: str | None = None)
     return streams.read_collected(spark, f"{root}/store")
 
 
-# Reference SQL (DuckDB dialect, over views named after the raw tables) that
+# Expected-result SQL (DuckDB dialect, over views named after the raw tables) that
 # states what the jobs above return; tests compare each job with its SQL.
 
 _ACCESS_RECORDS = r"""

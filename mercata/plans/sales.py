@@ -166,7 +166,7 @@ def vip_lookup_load(spark: SparkSession, data_dir: str, table: str = "vip_client
                                      run_dir(spark, "vip-lookup"))
 
 
-# Reference SQL (DuckDB dialect, over views named after the raw tables) that
+# Expected-result SQL (DuckDB dialect, over views named after the raw tables) that
 # states what the jobs above return; tests compare each job with its SQL.
 
 _REAL_LINES = "NOT (rowid IS NULL AND orderdate IS NULL)"

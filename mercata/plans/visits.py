@@ -66,7 +66,7 @@ def visit_country_action_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return streams.read_batch_table(spark, f"{root}/counts", latest_only=True)
 
 
-# Reference SQL (DuckDB dialect, over views named after the raw tables) that
+# Expected-result SQL (DuckDB dialect, over views named after the raw tables) that
 # states what the jobs above return; tests compare each job with its SQL.
 
 DECODED_VISITS_SQL = """
