@@ -46,6 +46,17 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     return envelopes.select(*_document_fields(envelope_payload(F.col("value"))))
 
 
+def decode_inserted_documents(changes: DataFrame) -> DataFrame:
+    """The events of the feed's inserts, read straight from their stored documents.
+
+    Gives the same rows as :func:`decode_envelopes` over
+    :func:`insert_envelopes` (an envelope's payload is the document
+    verbatim) without writing and re-reading the envelope JSON.
+    """
+    return (changes.where(F.col("operation_type") == F.lit("insert"))
+            .select(*_document_fields(F.col("full_document"))))
+
+
 def daily_summary(events: DataFrame, day: str = "2024-01-15") -> DataFrame:
     """Events of one creation day counted per product, screen and action.
 

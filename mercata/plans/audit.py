@@ -27,7 +27,7 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.decode_envelopes(ops.insert_envelopes(_changes(spark, data_dir)))
+    return ops.decode_inserted_documents(_changes(spark, data_dir))
 
 
 def audit_insert_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def audit_insert_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _events(spark, data_dir)
+    return ops.decode_envelopes(ops.insert_envelopes(_changes(spark, data_dir)))
 
 
 def audit_daily_summary(spark: SparkSession, data_dir: str,

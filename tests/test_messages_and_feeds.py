@@ -119,3 +119,12 @@ def test_merge_is_idempotent_and_deletes_stay_deleted(spark):
     current = {r.document_id: r.full_document
                for r in audit_ops.current_documents(twice).collect()}
     assert current == {1: '{"type": "B"}'}
+
+
+def test_documents_decode_like_their_envelopes(spark, sf001, odd):
+    from .oracle import compare
+    for d in (sf001, odd):
+        changes = spark.read.parquet(f"{d}/audit_changes.parquet")
+        direct = audit_ops.decode_inserted_documents(changes).collect()
+        wrapped = audit_ops.decode_envelopes(audit_ops.insert_envelopes(changes)).collect()
+        assert compare(direct, wrapped) is None
