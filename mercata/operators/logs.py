@@ -14,7 +14,9 @@ from mercata.functions.dates import iso_local_to_utc_hour
 ACCESS_RECORD = (r'(?s)^(\S+) \S+ \S+ \[([^\]]*)\] "(\S+) (\S+) (\S+)" '
                  r'([0-9]{3}) ([0-9]+|-)(.*)$')
 
-_GROUPS = {"client": 1, "time_text": 2, "method": 3, "url": 4, "status": 6, "bytes": 7}
+# The matched fields rearranged so that only the last may hold spaces:
+# client, method, url, status, bytes, then the bracketed time.
+_FIELDS_LAST_TIME = "$1 $3 $4 $6 $7 $2"
 
 
 def _with_match(lines: DataFrame) -> DataFrame:
@@ -22,13 +24,21 @@ def _with_match(lines: DataFrame) -> DataFrame:
 
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
-    """Access records with their fields, keyed by file path and line number."""
-    g = {name: F.regexp_extract("line", ACCESS_RECORD, idx) for name, idx in _GROUPS.items()}
+    """Access records with their fields, keyed by file path and line number.
+
+    A record line is matched once to test it and once to pull its fields:
+    the fields are rewritten into one space-separated text with the time
+    (the only field that may hold spaces) last, and split at most five
+    times.
+    """
+    parts = F.split(F.regexp_replace("line", ACCESS_RECORD, _FIELDS_LAST_TIME), " ", 6)
     return (_with_match(lines).where(F.col("_is_record"))
-            .select("path", "line_no", g["client"].alias("client"),
-                    g["time_text"].alias("time_text"), g["method"].alias("method"),
-                    g["url"].alias("url"), g["status"].try_cast("int").alias("status"),
-                    F.when(g["bytes"] != "-", g["bytes"]).try_cast("bigint").alias("bytes")))
+            .select("path", "line_no", parts.alias("p"))
+            .select("path", "line_no", F.col("p")[0].alias("client"),
+                    F.col("p")[5].alias("time_text"), F.col("p")[1].alias("method"),
+                    F.col("p")[2].alias("url"), F.col("p")[3].try_cast("int").alias("status"),
+                    F.when(F.col("p")[4] != "-", F.col("p")[4]).try_cast("bigint")
+                    .alias("bytes")))
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
