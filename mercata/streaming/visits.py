@@ -111,12 +111,17 @@ def event_time() -> Column:
     return F.timestamp_millis(ops.event_millis())
 
 
-def tap(records: DataFrame, path: str, checkpoint: str,
-        trigger: dict | None = None) -> StreamingQuery:
-    """Hand every decoded visit to a sink as it arrives (here: a folder per batch)."""
+def tap(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+        callback: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Hand every decoded visit to a sink as it arrives.
+
+    By default each micro-batch is written to ``path`` under its batch id;
+    ``callback`` replaces that with any ``foreachBatch`` function, such as
+    one that shows the rows on a console.
+    """
     writer = (ops.decode(records).writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(batch_table_writer(path)))
+              .foreachBatch(callback or batch_table_writer(path)))
     return _trigger(writer, trigger).start()
 
 

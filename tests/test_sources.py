@@ -127,3 +127,18 @@ def test_csv_files_convert_to_uncompressed_parquet(spark, tmp_path):
     assert sorted(map(tuple, out.collect()), key=str) == sorted(
         [("Lumpra, Inc", 2010), ("Pralo Corp", None)], key=str)
     assert dict(out.dtypes)["IPOyear"] == "int"
+
+
+def test_jdbc_append_adds_rows_and_tap_callback_sees_every_row(spark, sf001, tmp_path):
+    from mercata.sources.tables import stream_table
+    from mercata.streaming import visits as visit_streams
+    db = _derby()
+    rows = spark.read.parquet(f"{sf001}/vip_names.parquet")
+    jdbc.write(rows, db, "vips", mode="errorifexists")
+    jdbc.write(rows, db, "vips", mode="append")
+    assert jdbc.read_table(spark, db, "vips").count() == 2 * rows.count()
+    seen = []
+    q = visit_streams.tap(stream_table(spark, sf001, "visit_messages"), str(tmp_path / "tap"),
+                          str(tmp_path / "ckpt"), callback=lambda df, i: seen.append(df.count()))
+    run_to_end(q)
+    assert sum(seen) == spark.read.parquet(f"{sf001}/visit_messages.parquet").count()
