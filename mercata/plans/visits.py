@@ -63,7 +63,8 @@ def visit_country_action_counts(spark: SparkSession, data_dir: str) -> DataFrame
         q = streams.running_counts(stream_table(spark, data_dir, TABLE), f"{root}/counts",
                                    f"{root}/checkpoint")
         streams.run_to_end(q)
-    return streams.read_batch_table(spark, f"{root}/counts", latest_only=True)
+    return streams.read_batch_table(spark, f"{root}/counts", latest_only=True,
+                                    schema=streams.COUNT_TABLE_SCHEMA)
 
 
 # Expected-result SQL (DuckDB dialect, over views named after the raw tables) that

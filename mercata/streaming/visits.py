@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mercata.operators import visits as ops
@@ -25,6 +26,23 @@ CART_TOPIC = "spark.streaming.carts.abandoned"
 WINDOW = "5 seconds"
 WATERMARK = "5 seconds"
 
+# Rows of a window table, as written by :func:`window_totals`.
+WINDOW_TABLE_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("last_action", T.StringType()),
+    T.StructField("total_duration", T.DoubleType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+# Rows of a running-count table, as written by :func:`running_counts`.
+COUNT_TABLE_SCHEMA = T.StructType([
+    T.StructField("country", T.StringType()),
+    T.StructField("last_action", T.StringType()),
+    T.StructField("visits", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -42,13 +60,15 @@ def batch_table_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_batch_table(spark: SparkSession, path: str, latest_only: bool = False) -> DataFrame:
+def read_batch_table(spark: SparkSession, path: str, latest_only: bool = False,
+                     schema: T.StructType | None = None) -> DataFrame:
     """Rows written by :func:`batch_table_writer`, without the batch id.
 
     With ``latest_only`` only the newest batch is returned (for sinks whose
-    every batch holds the complete result).
+    every batch holds the complete result). ``schema`` (with ``batch_id``)
+    lets a table whose batches were all empty read as empty.
     """
-    table = spark.read.parquet(path)
+    table = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
     if latest_only:
         latest = table.agg(F.max("batch_id").alias("batch_id"))
         table = table.join(latest, "batch_id", "left_semi")
