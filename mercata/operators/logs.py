@@ -72,3 +72,16 @@ def top_clients(records: DataFrame, k: int = 10) -> DataFrame:
 def with_ingest_headers(lines: DataFrame, host: str) -> DataFrame:
     """Tag each event with the collecting host and its ingest time."""
     return lines.withColumns({"host": F.lit(host), "ingest_time": F.current_timestamp()})
+
+
+def hourly_error_rates(records: DataFrame) -> DataFrame:
+    """Per UTC hour: requests, client errors (4xx), server errors (5xx) and the error share."""
+    hour = iso_local_to_utc_hour(F.col("time_text"))
+    status = F.col("status")
+    return (records.select(hour.alias("hour"), "status").where(F.col("hour").isNotNull())
+            .groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count(F.when(status.between(400, 499), 1)).alias("client_errors"),
+                 F.count(F.when(status.between(500, 599), 1)).alias("server_errors"))
+            .withColumn("error_rate",
+                        (F.col("client_errors") + F.col("server_errors")) / F.col("requests")))

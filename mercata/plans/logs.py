@@ -36,6 +36,10 @@ def log_top_clients(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return ops.top_clients(ops.parse_access_lines(_lines(spark, data_dir)), k)
 
 
+def log_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.hourly_error_rates(ops.parse_access_lines(_lines(spark, data_dir)))
+
+
 def log_collection(spark: SparkSession, data_dir: str, host: str | None = None) -> DataFrame:
     """Collect the spooled lines into central storage, twice on one checkpoint.
 
@@ -86,3 +90,16 @@ SELECT CAST(row_number() OVER (ORDER BY requests DESC, client ASC) AS INTEGER) A
        requests
 FROM counts QUALIFY rank <= 10
 """
+
+LOG_ERROR_RATES_SQL = _ACCESS_RECORDS + r"""
+, hours AS (
+  SELECT timezone('UTC', date_trunc('hour', TRY_CAST(time_text AS TIMESTAMP))) AS hour, status
+  FROM records
+  WHERE regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?'))
+SELECT hour, count(*) AS requests,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+       (count(*) FILTER (WHERE status BETWEEN 400 AND 499)
+        + count(*) FILTER (WHERE status BETWEEN 500 AND 599)) / count(*) AS error_rate
+FROM hours WHERE hour IS NOT NULL GROUP BY 1
+"""

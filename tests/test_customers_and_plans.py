@@ -77,3 +77,17 @@ def test_no_python_evaluation_in_batch_jobs(spark, sf001):
                 jobs.job_daily_status_counts):
         plan = _plan(job(spark, sf001))
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_turnover_is_issues_over_mean_daily_stock(spark):
+    from pyspark.sql import functions as F
+    from mercata.operators import stock as stock_ops
+    # Made-up movements: two warehouses on one day, one warehouse the next; a zero-stock month.
+    rows = [("2024-03-01 00:00:00", "W1", "bolt", 10, 0, 4), ("2024-03-01 08:00:00", "W2", "bolt", 6, 0, 2),
+            ("2024-03-02 00:00:00", "W1", "bolt", 6, 5, 1), ("2024-04-01 00:00:00", "W1", "bolt", 1, 0, 1)]
+    df = (spark.createDataFrame(rows, "ts string, warehouse_id string, item_name string, "
+                                      "opening_stock int, receipts int, issues int")
+          .withColumn("stock_date", F.to_utc_timestamp(F.col("ts"), "UTC")))
+    got = {(r.month.month, r.issues, r.avg_closing, r.turnover)
+           for r in stock_ops.item_turnover(df).collect()}
+    assert got == {(3, 7, 10.0, 0.7), (4, 1, 0.0, None)}
