@@ -156,7 +156,7 @@ def sales_partitioned_write(spark: SparkSession, data_dir: str,
                           + [T.StructField("yr", T.IntegerType())])
     catalog.declare_partitioned_table(spark, name, schema, ["yr"],
                                       run_dir(spark, "sales-table"))
-    catalog.insert_into(sales, name)
+    catalog.insert_into(sales, name, partition_by=["yr"])
     return (spark.table(name).groupBy("yr").agg(F.count(F.lit(1)).alias("rows")))
 
 

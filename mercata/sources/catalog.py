@@ -46,10 +46,19 @@ def attach_partitions(spark: SparkSession, name: str, column: str,
     return spark.table(name)
 
 
-def insert_into(df: DataFrame, name: str, overwrite: bool = False) -> None:
-    """Insert ``df`` into a declared table, matching columns by name."""
+def insert_into(df: DataFrame, name: str, overwrite: bool = False,
+                partition_by: list[str] | None = None) -> None:
+    """Insert ``df`` into a declared table, matching columns by name.
+
+    With ``partition_by`` the rows are first rebalanced on the table's
+    partition columns, so each partition directory gets few files and
+    adaptive execution splits a partition that holds a large share of rows.
+    """
     table_cols = df.sparkSession.table(name).columns
-    df.select(*table_cols).write.insertInto(name, overwrite=overwrite)
+    rows = df.select(*table_cols)
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.insertInto(name, overwrite=overwrite)
 
 
 def load_lookup_table(spark: SparkSession, name: str, rows: DataFrame, location: str,
