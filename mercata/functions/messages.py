@@ -53,6 +53,22 @@ def decode_visit(value: Column) -> Column:
     return json_object(value.cast("string"), VISIT_SCHEMA)
 
 
+def visit_fields(value: Column) -> Column:
+    """The four visit fields of a UTF-8 JSON value as text, in one parse.
+
+    A generator of four columns (``visitDate``, ``country``, ``lastAction``,
+    ``duration``): strings give their content, numbers their literal text,
+    JSON null or a missing field NULL; a value that is not a JSON object
+    gives four NULLs.
+    """
+    return F.json_tuple(value.cast("string"), *VISIT_FIELDS)
+
+
+def json_fields(text: Column, *fields: str) -> Column:
+    """Top-level fields of a JSON object text, as text, in one parse (a generator)."""
+    return F.json_tuple(text, *fields)
+
+
 def wrap_string_envelope(payload: Column) -> Column:
     """Wrap a JSON text as ``{"schema": {"type": "string", "optional": false}, "payload": text}``."""
     return F.to_json(F.struct(

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.functions.dates import leading_iso_date
-from mercata.functions.messages import (AUDIT_DOCUMENT_SCHEMA, envelope_payload, json_object,
-                                        keyed_json, wrap_string_envelope)
+from mercata.functions.messages import (envelope_payload, json_fields, keyed_json,
+                                        wrap_string_envelope)
 
 DECODED_COLUMNS = ("type", "created_at", "details_type", "name", "action", "user_id",
                    "product_id")
@@ -29,21 +29,24 @@ def insert_envelopes(changes: DataFrame) -> DataFrame:
             .select("document_id", wrap_string_envelope(F.col("full_document")).alias("value")))
 
 
-def _document_fields(doc_json) -> list:
-    doc = json_object(doc_json, AUDIT_DOCUMENT_SCHEMA)
-    details = doc.getField("details")
-    return [doc.getField("type").alias("type"),
-            doc.getField("created_at").alias("created_at"),
-            details.getField("type").alias("details_type"),
-            details.getField("name").alias("name"),
-            details.getField("action").alias("action"),
-            details.getField("userId").alias("user_id"),
-            details.getField("productId").alias("product_id")]
+def _decode_documents(df: DataFrame, doc_json, *keep: str) -> DataFrame:
+    """Decoded event fields of a JSON document column, all as text.
+
+    The document is parsed once for its top-level fields and its small
+    ``details`` object once more, each by a generator, so later filters on
+    the fields never evaluate a parse again.
+    """
+    top = df.select(*keep, json_fields(doc_json, "type", "created_at", "details")
+                    .alias("type", "created_at", "_details"))
+    return top.select(*keep, "type", "created_at",
+                      json_fields(F.col("_details"), "type", "name", "action", "userId",
+                                  "productId")
+                      .alias("details_type", "name", "action", "user_id", "product_id"))
 
 
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     """Event type, creation time and the nested screen, action, user and product."""
-    return envelopes.select(*_document_fields(envelope_payload(F.col("value"))))
+    return _decode_documents(envelopes, envelope_payload(F.col("value")))
 
 
 def decode_inserted_documents(changes: DataFrame) -> DataFrame:
@@ -53,8 +56,8 @@ def decode_inserted_documents(changes: DataFrame) -> DataFrame:
     :func:`insert_envelopes` (an envelope's payload is the document
     verbatim) without writing and re-reading the envelope JSON.
     """
-    return (changes.where(F.col("operation_type") == F.lit("insert"))
-            .select(*_document_fields(F.col("full_document"))))
+    return _decode_documents(changes.where(F.col("operation_type") == F.lit("insert")),
+                             F.col("full_document"))
 
 
 def daily_summary(events: DataFrame, day: str = "2024-01-15") -> DataFrame:
@@ -132,7 +135,7 @@ def current_documents(target: DataFrame) -> DataFrame:
 
 def events_by_type(documents: DataFrame, event_type: str = "ORDER") -> DataFrame:
     """Current documents whose event type equals ``event_type`` exactly."""
-    decoded = documents.select("document_id", *_document_fields(F.col("full_document")))
+    decoded = _decode_documents(documents, F.col("full_document"), "document_id")
     return (decoded.where(F.col("type") == F.lit(event_type))
             .select("document_id", "type", "created_at", "name", "action", "user_id",
                     "product_id"))

@@ -11,20 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.dates import floor_epoch_millis
-from mercata.functions.messages import decode_visit, delimited_line
+from mercata.functions.messages import delimited_line, visit_fields
 
 CART_ACTION = "SHOPPING_CART"
 PAYMENT_ACTION = "PAYMENT_PAGE"
 
 
 def decode(records: DataFrame, *keep: str) -> DataFrame:
-    """The four visit fields as text; a value that is not a JSON object gives NULLs."""
-    v = decode_visit(F.col("value"))
-    return records.select(*keep,
-                          v.getField("visitDate").alias("visit_date"),
-                          v.getField("country").alias("country"),
-                          v.getField("lastAction").alias("last_action"),
-                          v.getField("duration").alias("duration"))
+    """The four visit fields as text; a value that is not a JSON object gives NULLs.
+
+    Each value is parsed once, by a generator, so filters on the fields
+    cannot be pushed below the parse and evaluate it a second time.
+    """
+    return records.select(*keep, visit_fields(F.col("value")).alias(
+        "visit_date", "country", "last_action", "duration"))
 
 
 def event_millis() -> Column:

@@ -91,3 +91,14 @@ def test_turnover_is_issues_over_mean_daily_stock(spark):
     got = {(r.month.month, r.issues, r.avg_closing, r.turnover)
            for r in stock_ops.item_turnover(df).collect()}
     assert got == {(3, 7, 10.0, 0.7), (4, 1, 0.0, None)}
+
+
+def test_json_is_parsed_once_per_value(spark, sf001):
+    from mercata.plans import audit, visits
+    for df in (visits.visit_hourly_action_totals(spark, sf001),
+               audit.audit_daily_summary(spark, sf001)):
+        plan = formatted_plan(df)
+        assert "from_json" not in plan
+        assert "json_tuple(" in plan
+        conditions = [line for line in plan.splitlines() if line.startswith("Condition")]
+        assert not any("json_tuple" in line for line in conditions)
