@@ -10,25 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Fields of a website-visit message; all are read as text so numbers keep
-# their literal digits.
+# Fields of a website-visit message, read as text so numbers keep their
+# literal digits.
 VISIT_FIELDS = ("visitDate", "country", "lastAction", "duration")
-VISIT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in VISIT_FIELDS])
-
-# An audit-log document as stored in the collection. Everything is text,
-# exactly as written, including identifiers that start with a space.
-AUDIT_DETAILS_SCHEMA = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("action", T.StringType()),
-    T.StructField("userId", T.StringType()),
-    T.StructField("productId", T.StringType()),
-])
-AUDIT_DOCUMENT_SCHEMA = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("details", AUDIT_DETAILS_SCHEMA),
-    T.StructField("created_at", T.StringType()),
-])
 
 # The envelope a change-feed connector wraps around each document: a schema
 # description and the document itself as one JSON string.
@@ -48,11 +32,6 @@ def json_object(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, schema, _JSON_OPTIONS)
 
 
-def decode_visit(value: Column) -> Column:
-    """A visit value (UTF-8 JSON bytes) as a struct of four text fields."""
-    return json_object(value.cast("string"), VISIT_SCHEMA)
-
-
 def visit_fields(value: Column) -> Column:
     """The four visit fields of a UTF-8 JSON value as text, in one parse.
 

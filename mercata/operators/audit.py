@@ -16,10 +16,6 @@ from mercata.functions.dates import leading_iso_date
 from mercata.functions.messages import (envelope_payload, json_fields, keyed_json,
                                         wrap_string_envelope)
 
-DECODED_COLUMNS = ("type", "created_at", "details_type", "name", "action", "user_id",
-                   "product_id")
-
-
 def insert_envelopes(changes: DataFrame) -> DataFrame:
     """Insert changes only, each full document wrapped in a JSON envelope.
 
