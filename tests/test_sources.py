@@ -142,3 +142,16 @@ def test_jdbc_append_adds_rows_and_tap_callback_sees_every_row(spark, sf001, tmp
                           str(tmp_path / "ckpt"), callback=lambda df, i: seen.append(df.count()))
     run_to_end(q)
     assert sum(seen) == spark.read.parquet(f"{sf001}/visit_messages.parquet").count()
+
+
+def test_period_bounds_run_in_the_database(spark, sf001):
+    from pyspark.sql import functions as F
+    from mercata.functions.dates import in_period
+    db = _derby()
+    ads = spark.read.parquet(f"{sf001}/job_posts.parquet").select("id", "created")
+    jdbc.write(ads, db, "ads", mode="errorifexists")
+    want = ads.where(in_period(F.col("created"), "2024-05-01", "2024-05-31")) \
+        .agg(F.min("id"), F.max("id")).first()
+    assert jdbc.period_bounds(spark, db, "ads", "id", "created", "2024-05-01", "2024-05-31") \
+        == (want[0], want[1])
+    assert jdbc.period_bounds(spark, db, "ads", "id", "created", "1990-01-01", "1990-01-02") is None
