@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from mercata.operators import audit as ops
 from mercata.sources import files, jdbc
 from mercata.sources.tables import read_table
 from mercata.sources.topics import DirectoryTopics, KafkaTopics
-from mercata.workspace import run_dir
+from mercata.workspace import cut_lineage, run_dir
 
 FEED_TOPIC = "audit-eventlog"
 
@@ -56,30 +57,43 @@ def audit_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.distinct_users_approx(_events(spark, data_dir))
 
 
-def merge_into(spark: SparkSession, target_path: str | None, changes: DataFrame,
-               out_path: str) -> DataFrame:
-    """Merge ``changes`` into the document table at ``target_path`` and write ``out_path``.
+DOCUMENT_BUCKETS = 64
 
-    Each merge writes a new version of the table, so a failed run never
-    leaves a half-merged target behind. Returns the new version.
+
+def merge_into(spark: SparkSession, table_path: str, changes: DataFrame,
+               buckets: int = DOCUMENT_BUCKETS) -> DataFrame:
+    """Merge a batch of changes into the document table at ``table_path``.
+
+    The table is Parquet partitioned by ``bucket``, a hash of the document
+    id into ``buckets`` folders. A merge reads only the buckets its changes
+    touch (a partition filter on the bucket list, which has at most
+    ``buckets`` entries), merges them with the changes, checkpoints the
+    result to the shared folder and writes it back with dynamic partition
+    overwrite, so untouched buckets are neither read nor rewritten.
+    Merging is idempotent: a merge that fails midway, or runs twice, leaves
+    every bucket in a merged state. Returns the table as it is afterwards.
     """
-    target = spark.read.parquet(target_path) if target_path else None
-    files.write_parquet(ops.merge_changes(target, changes), out_path)
-    return spark.read.parquet(out_path)
+    bucket = F.pmod(F.xxhash64("document_id"), F.lit(buckets)).cast("int")
+    touched = [r[0] for r in changes.select(bucket.alias("b")).distinct().collect()]
+    try:
+        target = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
+    except AnalysisException:
+        target = None
+    merged = cut_lineage(ops.merge_changes(target, changes).withColumn("bucket", bucket))
+    files.append_partitioned(merged, table_path, "bucket", mode="overwrite")
+    return spark.read.parquet(table_path)
 
 
 def audit_document_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current audit-log collection after applying the whole feed, one row per document.
 
-    The feed is merged into an empty target, then merged again into the
-    result; the second merge changes nothing, which the returned (second)
-    version shows.
+    The feed is merged into an empty document table, then merged again; the
+    second merge changes nothing, and the table after it is returned.
     """
-    root = run_dir(spark, "audit-documents")
+    table = f"{run_dir(spark, 'audit-documents')}/documents"
     changes = _changes(spark, data_dir)
-    merge_into(spark, None, changes, f"{root}/v1")
-    second = merge_into(spark, f"{root}/v1", changes, f"{root}/v2")
-    return ops.current_documents(second)
+    merge_into(spark, table, changes)
+    return ops.current_documents(merge_into(spark, table, changes))
 
 
 def audit_events_by_type(spark: SparkSession, data_dir: str,

@@ -128,3 +128,22 @@ def test_documents_decode_like_their_envelopes(spark, sf001, odd):
         direct = audit_ops.decode_inserted_documents(changes).collect()
         wrapped = audit_ops.decode_envelopes(audit_ops.insert_envelopes(changes)).collect()
         assert compare(direct, wrapped) is None
+
+
+def test_incremental_merges_equal_one_merge_and_touch_only_their_buckets(spark, sf001, tmp_path):
+    from .oracle import compare, formatted_plan
+    changes = spark.read.parquet(f"{sf001}/audit_changes.parquet")
+    cut = changes.agg(F.expr("percentile_approx(unix_micros(cluster_time), 0.5)")).first()[0]
+    early = changes.where(F.unix_micros("cluster_time") <= cut)
+    late = changes.where(F.unix_micros("cluster_time") > cut)
+    table = str(tmp_path / "docs")
+    audit.merge_into(spark, table, early)
+    after = audit.merge_into(spark, table, late)
+    whole = audit_ops.merge_changes(None, changes)
+    cols = ["document_id", "cluster_time", "change_id", "deleted", "full_document"]
+    assert compare(after.select(*cols).collect(), whole.select(*cols).collect()) is None
+    one = changes.where("operation_type = 'insert'").limit(1)
+    bucket = F.pmod(F.xxhash64("document_id"), F.lit(audit.DOCUMENT_BUCKETS))
+    (b,) = one.select(bucket).first()
+    plan = formatted_plan(spark.read.parquet(table).where(F.col("bucket").isin([b])))
+    assert "PartitionFilters: [isnotnull(bucket" in plan
