@@ -18,7 +18,7 @@ from mercata.operators import audit as ops
 from mercata.sources import files, jdbc
 from mercata.sources.tables import read_table
 from mercata.sources.topics import DirectoryTopics, KafkaTopics
-from mercata.workspace import cut_lineage, run_dir
+from mercata.workspace import run_dir
 
 FEED_TOPIC = "audit-eventlog"
 
@@ -79,7 +79,7 @@ def merge_into(spark: SparkSession, table_path: str, changes: DataFrame,
         target = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
     except AnalysisException:
         target = None
-    merged = cut_lineage(ops.merge_changes(target, changes).withColumn("bucket", bucket))
+    merged = ops.merge_changes(target, changes).withColumn("bucket", bucket)
     files.append_partitioned(merged, table_path, "bucket", mode="overwrite")
     return spark.read.parquet(table_path)
 
