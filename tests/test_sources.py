@@ -155,3 +155,23 @@ def test_period_bounds_run_in_the_database(spark, sf001):
     assert jdbc.period_bounds(spark, db, "ads", "id", "created", "2024-05-01", "2024-05-31") \
         == (want[0], want[1])
     assert jdbc.period_bounds(spark, db, "ads", "id", "created", "1990-01-01", "1990-01-02") is None
+
+
+def test_reformatting_a_csv_table_rereads_the_same_files(spark, tmp_path):
+    from mercata.operators.listing import LISTING_CSV_OPTIONS, LISTING_HEADER, LISTING_SCHEMA
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    # Made-up listing file: one name holds a comma inside quotes.
+    (folder / "a.csv").write_text(
+        LISTING_HEADER + "\n"
+        + '"Lumpra, Inc",UBIHA,16.54,$53.2M,53249650,2010,Health Care,Insurance,n/a\n'
+        + "Pralo Corp,QQKGA,1.5,n/a,n/a,n/a,Finance,Steel,\n")
+    before = os.listdir(folder)
+    table = catalog.declare_csv_table(spark, "listing_reformat_test", LISTING_SCHEMA,
+                                      str(folder), {"header": "true", "quote": "'"})
+    assert {r.name for r in table.collect()} == {'"Lumpra', "Pralo Corp"}
+    table = catalog.reformat_csv_table(spark, "listing_reformat_test", dict(LISTING_CSV_OPTIONS))
+    rows = {r.name: r for r in table.collect()}
+    assert set(rows) == {"Lumpra, Inc", "Pralo Corp"}
+    assert rows["Lumpra, Inc"].ipoyear == 2010 and rows["Pralo Corp"].marketcapamount is None
+    assert os.listdir(folder) == before
