@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mercata.operators.logs import with_ingest_headers
+from mercata.sources.files import write_text_lines
 
 LINES_PER_FILE = 10_000
 
@@ -41,10 +42,8 @@ def collect(events: DataFrame, host: str, store_dir: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            (batch.select("line").write.mode("overwrite")
-             .option("compression", "none")
-             .option("maxRecordsPerFile", str(max_lines_per_file))
-             .text(f"{store_dir}/lines/batch={batch_id}"))
+            write_text_lines(batch, f"{store_dir}/lines/batch={batch_id}",
+                             max_records_per_file=max_lines_per_file, mode="overwrite")
             (batch.write.mode("overwrite")
              .parquet(f"{store_dir}/events/batch={batch_id}"))
         finally:

@@ -175,3 +175,21 @@ def test_reformatting_a_csv_table_rereads_the_same_files(spark, tmp_path):
     assert set(rows) == {"Lumpra, Inc", "Pralo Corp"}
     assert rows["Lumpra, Inc"].ipoyear == 2010 and rows["Pralo Corp"].marketcapamount is None
     assert os.listdir(folder) == before
+
+
+def test_separate_landing_roots_union_by_name(spark, sf001, tmp_path):
+    from mercata.sources import files
+    stock = spark.read.parquet(f"{sf001}/item_stock.parquet").select(
+        "id", "warehouse_id", "item_name", "issues")
+    roots = []
+    for i, w in enumerate(sorted(r[0] for r in stock.select("warehouse_id").distinct().collect())[:3]):
+        root = str(tmp_path / f"wh{i}")
+        part = stock.where(f"warehouse_id = '{w}'")
+        # Columns in another order per root: the union must match them by name.
+        (part.select("issues", "item_name", "warehouse_id", "id") if i % 2 else part) \
+            .write.parquet(root)
+        roots.append(root)
+    got = files.union_landing_roots(spark, roots).select("id", "warehouse_id", "item_name", "issues")
+    want = stock.join(got.select("warehouse_id").distinct(), "warehouse_id", "left_semi") \
+        .select("id", "warehouse_id", "item_name", "issues")
+    assert compare(got.collect(), want.collect()) is None
