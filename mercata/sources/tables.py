@@ -16,16 +16,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, *,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a file stream over its folder.
+    """Read table ``name`` as a file stream.
 
-    A file stream needs a directory, so the folder is watched with a glob
-    filter on the table's file name. Files already processed are remembered
-    in the query's checkpoint, so a restart never reads them twice.
+    A table stored as a directory of files is streamed as that directory. A
+    file stream needs a directory, so a table stored as one file is streamed
+    from its folder with a glob filter on its file name. Files already
+    processed are remembered in the query's checkpoint, so a restart never
+    reads them twice.
     """
     base = data_dir.rstrip("/")
-    schema = spark.read.parquet(f"{base}/{name}.parquet").schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path = f"{base}/{name}.parquet"
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base)
+    files = batch.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+    return reader.parquet(path)

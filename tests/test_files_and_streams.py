@@ -142,3 +142,17 @@ def test_abandoned_sessions_match_a_brute_force_sessionisation(spark, sf001):
     got = {(r.country, int(r.session_start.timestamp() * 1000), r.visits)
            for r in visits.visit_abandoned_cart_sessions(spark, sf001).collect()}
     assert got == want
+
+
+def test_a_table_stored_as_a_directory_streams_too(spark, sf001, tmp_path):
+    from mercata.sources.tables import stream_table
+    from mercata.streaming.visits import run_to_end
+    spark.read.parquet(f"{sf001}/visit_messages.parquet").repartition(3) \
+        .write.parquet(str(tmp_path / "visit_messages.parquet"))
+    out, seen = str(tmp_path / "ckpt"), []
+    q = (stream_table(spark, str(tmp_path), "visit_messages").writeStream
+         .option("checkpointLocation", out)
+         .foreachBatch(lambda df, i: seen.append(df.count()))
+         .trigger(availableNow=True).start())
+    run_to_end(q)
+    assert sum(seen) == spark.read.parquet(f"{sf001}/visit_messages.parquet").count()
