@@ -193,3 +193,21 @@ def test_separate_landing_roots_union_by_name(spark, sf001, tmp_path):
     want = stock.join(got.select("warehouse_id").distinct(), "warehouse_id", "left_semi") \
         .select("id", "warehouse_id", "item_name", "issues")
     assert compare(got.collect(), want.collect()) is None
+
+
+def test_leaderboard_publication_for_empty_tables_and_periods(spark, sf001, tmp_path):
+    from mercata.plans import jobs as job_plans
+    ads = spark.read.parquet(f"{sf001}/job_posts.parquet")
+    empty_db, full_db = _derby(), _derby()
+    jdbc.write(ads.limit(0), empty_db, "job_posts", mode="errorifexists")
+    jdbc.write(ads, full_db, "job_posts", mode="errorifexists")
+    topics = DirectoryTopics(str(tmp_path / "topics"))
+    none = job_plans.publish_leaderboard(spark, empty_db, "job_posts", "2024-05-01", "2024-05-31",
+                                         str(tmp_path / "l1"), topics, "empty")
+    assert none.count() == 0
+    (msg,) = job_plans.publish_leaderboard(spark, full_db, "job_posts", "1990-01-01",
+                                           "1990-01-31", str(tmp_path / "l2"), topics,
+                                           "quiet").collect()
+    value = json.loads(msg.value)
+    assert msg.key == "1990-01-01" and value["total_open_jobs"] == 0
+    assert "total_open_jobs_budget" not in value
