@@ -211,3 +211,11 @@ def test_leaderboard_publication_for_empty_tables_and_periods(spark, sf001, tmp_
     value = json.loads(msg.value)
     assert msg.key == "1990-01-01" and value["total_open_jobs"] == 0
     assert "total_open_jobs_budget" not in value
+
+
+def test_kafka_transport_needs_the_connector(spark):
+    import pytest
+    from mercata.sources.topics import KafkaTopics
+    topics = KafkaTopics("localhost:9", {"kafka.request.timeout.ms": "1000"})
+    with pytest.raises(Exception, match="(?i)kafka"):
+        topics.read(spark, "site-visits").schema
