@@ -23,13 +23,18 @@ def utc_midnight(day: str | dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
 
 
-def in_period(ts: Column, start: str | dt.date, end: str | dt.date) -> Column:
+def in_period(ts: Column, start: str | dt.date, end: str | dt.date, *,
+              whole_last_day: bool = False) -> Column:
     """``start 00:00 <= ts <= end 00:00`` in UTC, as a string ``BETWEEN`` on dates gives.
 
-    Rows later on the end day are outside. The comparison is against
-    timestamp literals, so Parquet and JDBC sources receive it as a pushed
-    filter.
+    Rows later on the end day are outside, unless ``whole_last_day`` is set,
+    which keeps ``start 00:00 <= ts < (end + 1 day) 00:00``. The comparison
+    is against timestamp literals, so Parquet and JDBC sources receive it as
+    a pushed filter.
     """
+    if whole_last_day:
+        next_day = utc_midnight(end) + dt.timedelta(days=1)
+        return (ts >= F.lit(utc_midnight(start))) & (ts < F.lit(next_day))
     return ts.between(F.lit(utc_midnight(start)), F.lit(utc_midnight(end)))
 
 

@@ -69,3 +69,22 @@ def test_utc_days_and_hours_do_not_depend_on_the_session_zone(spark):
     assert [w[0] for w in want] == ["2024-03-10", "2024-03-11", "2024-01-01"]
     assert want[2][1] is None
     assert got == want
+
+
+def test_whole_last_day_keeps_the_end_day(spark):
+    from mercata.operators import jobs as job_ops
+    from mercata.operators import stock as stock_ops
+    # Made-up stock rows and ads: one at midnight of the end day, one later that day.
+    times = [dt.datetime(2024, 3, 31, 0, 0, tzinfo=dt.timezone.utc),
+             dt.datetime(2024, 3, 31, 8, 0, tzinfo=dt.timezone.utc),
+             dt.datetime(2024, 4, 1, 0, 0, tzinfo=dt.timezone.utc)]
+    stock = spark.createDataFrame(
+        [(i, t, "W1", "bolt", 1, 0, 0) for i, t in enumerate(times)],
+        "id long, stock_date timestamp, warehouse_id string, item_name string, "
+        "opening_stock int, receipts int, issues int")
+    assert stock_ops.period_rows(stock, "2024-03-01", "2024-03-31").count() == 1
+    assert stock_ops.period_rows(stock, "2024-03-01", "2024-03-31", whole_last_day=True).count() == 2
+    ads = spark.createDataFrame([(i, t, "OPEN", None) for i, t in enumerate(times)],
+                                "id long, created timestamp, status string, budget_figure decimal(12,2)")
+    (row,) = job_ops.leaderboard(ads, "2024-03-01", "2024-03-31", whole_last_day=True).collect()
+    assert row.total_open_jobs == 2
