@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -147,3 +148,14 @@ def test_incremental_merges_equal_one_merge_and_touch_only_their_buckets(spark,
     (b,) = one.select(bucket).first()
     plan = formatted_plan(spark.read.parquet(table).where(F.col("bucket").isin([b])))
     assert "PartitionFilters: [isnotnull(bucket" in plan
+
+
+def test_unfulfilled_count_matches_a_brute_force_count(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/job_posts.parquet").select("id", "status", "created").collect()
+    lo = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    hi = dt.datetime(2024, 5, 31, tzinfo=dt.timezone.utc)
+    want = sum(1 for r in rows if r.created is not None and r.status in ("OPEN", "ASSIGNED")
+               and lo <= r.created.astimezone(dt.timezone.utc) <= hi)
+    (got,) = jobs.job_unfulfilled_count(spark, sf001).collect()
+    assert (got.total_unfulfilled_jobs, got.start_date, got.end_date) == (want, "2024-05-01",
+                                                                          "2024-05-31")
