@@ -56,3 +56,19 @@ def test_replayed_batch_replaces_its_rows(spark, tmp_path):
     write(batch, 7)
     write(batch.limit(1), 8)
     assert streams.read_batch_table(spark, out).count() == 4
+
+
+def test_running_counts_continue_after_a_restart(spark, tmp_path):
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        records = spark.readStream.schema(RECORD_SCHEMA).parquet(src)
+        streams.run_to_end(streams.running_counts(records, out, ckpt))
+        return {(r.country, r.last_action): r.visits for r in streams.read_batch_table(
+            spark, out, latest_only=True, schema=streams.COUNT_TABLE_SCHEMA).collect()}
+
+    _write_batch(spark, src, [(1000, "A", 1), (1001, "B", 2)])
+    assert run() == {("X", "A"): 1, ("X", "B"): 1}
+    _write_batch(spark, src, [(1002, "A", 1)])
+    assert run() == {("X", "A"): 2, ("X", "B"): 1}
+    assert run() == {("X", "A"): 2, ("X", "B"): 1}
