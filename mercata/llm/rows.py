@@ -8,11 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercata.workspace import run_dir
+
 #: Column that tells rows apart, even rows that repeat a document id.
 ROW = "_row"
 
 
-def with_rows(docs: DataFrame, *columns: str) -> DataFrame:
+def with_rows(docs: DataFrame, *columns: str | Column) -> DataFrame:
     """``columns`` of ``docs`` plus a row number that is unique within ``docs``.
 
     The number is made of the partition and the place in it, so it needs no
@@ -22,6 +24,16 @@ def with_rows(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(*columns, F.monotonically_increasing_id().alias(ROW))
 
 
+def once(value: Column) -> Column:
+    """``value``, kept from being worked out again by each filter that uses it.
+
+    A filter on a computed column is otherwise moved below it together with a copy of
+    its definition, and of all that this is made of. Columns that depend on a row's
+    number stay where they are.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, value)
+
+
 def utf8(text: str = "text") -> Column:
     """The UTF-8 bytes of a text column; NULL counts as the empty text."""
     return F.encode(F.coalesce(F.col(text).cast("string"), F.lit("")), "UTF-8")
@@ -37,3 +49,25 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 8 << 20) -> Itera
         rows = max(1, int(batch.num_rows * max_bytes / max(1, batch.nbytes)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+#: Most rows that are sent to every task.
+BROADCAST_ROWS = 500_000
+
+
+def sized(small: DataFrame) -> DataFrame:
+    """Mark a materialised table of narrow rows for broadcasting if it has few enough.
+
+    A larger one is joined by a shuffle.
+    """
+    return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and read it back.
+
+    For intermediate results that are large: unlike a checkpoint they are compressed.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
