@@ -13,7 +13,7 @@ _OTHER_SPACE = [chr(c) for c in (*range(9, 10), *range(11, 14), *range(28, 32),
                                  *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
 #: Distinct words whose ids a worker keeps; beyond that it starts afresh.
-_KEPT = 1_000_000
+_KEPT = 300_000
 #: Kept by tokenizer, so that the tasks that a worker runs one after another share them.
 _WORDS: dict[int, dict[str, bytes]] = {}
 
