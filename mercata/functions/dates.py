@@ -59,9 +59,10 @@ def iso_local_to_utc_hour(text: Column) -> Column:
 
     Text that does not parse gives NULL.
     """
-    ntz = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]"))
-    return F.make_timestamp(F.year(ntz), F.month(ntz), F.dayofmonth(ntz),
-                            F.hour(ntz), F.lit(0), F.lit(0), F.lit("UTC"))
+    at = F.try_to_timestamp(F.concat(text, F.lit("+00:00")),
+                            F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"))
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.unix_micros(at) - F.pmod(F.unix_micros(at), hour))
 
 
 def leading_iso_date(text: Column) -> Column:

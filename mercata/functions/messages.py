@@ -32,6 +32,17 @@ def json_object(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, schema, _JSON_OPTIONS)
 
 
+def _whole_object(text: Column) -> Column:
+    """``text`` if it is one complete JSON object, else NULL.
+
+    The parsers stop at the end of the first value. Inside a larger object, what
+    follows that value or is missing from it makes the larger one unreadable.
+    """
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+                  & (F.get_json_object(wrapped, "$.end") == "1"), text)
+
+
 def visit_fields(value: Column) -> Column:
     """The four visit fields of a UTF-8 JSON value as text, in one parse.
 
@@ -40,12 +51,12 @@ def visit_fields(value: Column) -> Column:
     JSON null or a missing field NULL; a value that is not a JSON object
     gives four NULLs.
     """
-    return F.json_tuple(value.cast("string"), *VISIT_FIELDS)
+    return F.json_tuple(_whole_object(value.cast("string")), *VISIT_FIELDS)
 
 
 def json_fields(text: Column, *fields: str) -> Column:
     """Top-level fields of a JSON object text, as text, in one parse (a generator)."""
-    return F.json_tuple(text, *fields)
+    return F.json_tuple(_whole_object(text), *fields)
 
 
 def wrap_string_envelope(payload: Column) -> Column:
@@ -53,7 +64,7 @@ def wrap_string_envelope(payload: Column) -> Column:
     return F.to_json(F.struct(
         F.struct(F.lit("string").alias("type"), F.lit(False).alias("optional")).alias("schema"),
         payload.alias("payload"),
-    ))
+    ), {"ignoreNullFields": "false"})
 
 
 def envelope_payload(value: Column) -> Column:

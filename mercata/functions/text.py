@@ -40,3 +40,13 @@ def symbol_after_second_slash(path: Column, length: int = 4) -> Column:
     after_first = F.instr(F.substring(path, first + 1, F.length(path)), "/")
     second = F.when((first > 0) & (after_first > 0), first + after_first).otherwise(F.lit(0))
     return F.substring(path, second + 1, F.lit(length))
+
+
+def decimal_number(text: Column) -> Column:
+    """A decimal number written out as text; NULL for anything else.
+
+    A plain cast would also take the type suffixes, hexadecimal forms and names of
+    special values that programming languages allow.
+    """
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"),
+                  text.try_cast("double"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercata.functions.text import decimal_number
+
 # The header line of a listing file, in column order.
 LISTING_HEADER = "Name,Symbol,LastSale,MarketCapLabel,MarketCapAmount,IPOyear,Sector,Industry,SummaryQuote"
 
@@ -33,9 +35,13 @@ def _text_schema(schema: T.StructType) -> T.StructType:
 
 def typed_columns(text: DataFrame, schema: T.StructType = LISTING_SCHEMA) -> DataFrame:
     """Cast text columns to ``schema``; text that is not a number becomes NULL."""
-    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
-                         if not isinstance(f.dataType, T.StringType) else F.col(f.name)
-                         for f in schema.fields])
+    def typed(field: T.StructField):
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.DoubleType):
+            return decimal_number(value).alias(field.name)
+        return value.try_cast(field.dataType).alias(field.name)
+
+    return text.select(*map(typed, schema.fields))
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType = LISTING_SCHEMA,

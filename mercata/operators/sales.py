@@ -169,10 +169,11 @@ def random_sale_scaling(sales: DataFrame, seed: int = 42,
     """A uniform draw per line and the sale amount scaled by a second, independent draw.
 
     Draws default to seeded ``rand``; callers who need values that do not
-    depend on partitioning can pass their own draw columns.
+    depend on partitioning can pass their own draw columns. Each partition draws with
+    the seed plus its number, so the two seeds lie further apart than any such number.
     """
     draw = draw if draw is not None else F.rand(seed)
-    scale_draw = scale_draw if scale_draw is not None else F.rand(seed + 1)
+    scale_draw = scale_draw if scale_draw is not None else F.rand(seed + (1 << 40))
     return sales.select("orderid", "saleamount", draw.alias("draw"),
                         F.round(F.col("saleamount") * scale_draw, 0).alias("rand_sale_amount"))
 
@@ -271,17 +272,15 @@ def client_sales(sales: DataFrame, clients: DataFrame) -> DataFrame:
             .orderBy(F.desc("marketcapamount")))
 
 
-def vip_sales_rows(sales: DataFrame, vips: DataFrame) -> DataFrame:
-    """Sales lines whose company is a VIP; a VIP listed twice does not double them."""
-    return (clean_lines(sales)
-            .join(vips.select(F.col("name").alias("companyname")), "companyname", "left_semi")
-            .select("rowid", "orderid", "orderdate", "companyname", "productcategory",
-                    "saleamount"))
+def _vip_lines(sales: DataFrame, vips: DataFrame) -> DataFrame:
+    """Every row whose company name equals a VIP's, at most once however often that is listed."""
+    return sales.join(vips.select(F.col("name").alias("companyname")), "companyname", "left_semi")
 
 
-def _vip_lines(sales: DataFrame, vips: DataFrame) -> DataFrame:
-    return clean_lines(sales).join(
-        vips.select(F.col("name").alias("companyname")), "companyname", "left_semi")
+def vip_sales_rows(sales: DataFrame, vips: DataFrame) -> DataFrame:
+    """Sales lines whose company is a VIP; a VIP listed twice does not double them."""
+    return _vip_lines(sales, vips).select("rowid", "orderid", "orderdate", "companyname",
+                                          "productcategory", "saleamount")
 
 
 def vip_category_sales(sales: DataFrame, vips: DataFrame) -> DataFrame:
@@ -303,19 +302,8 @@ def vip_client_sales(sales: DataFrame, vips: DataFrame, clients: DataFrame) -> D
 
 
 def exact_duplicates(sales: DataFrame) -> DataFrame:
-    """Lines that occur more than once as identical rows, with their copy count.
-
-    Two passes keep the shuffle small. The first shuffles only a 64-bit
-    hash of each row with a partial count; a row whose hash occurs once is
-    certainly unique. The second groups exactly, on every column, only the
-    rows whose hash repeats, so hash collisions never merge distinct rows.
-    """
-    lines = clean_lines(sales)
-    row_hash = F.xxhash64(*[F.col(c) for c in sales.columns]).alias("row_hash")
-    repeated = (lines.groupBy(row_hash).agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).select("row_hash"))
-    candidates = lines.withColumn("row_hash", row_hash).join(repeated, "row_hash", "left_semi")
-    return (candidates.groupBy(*sales.columns)
+    """Lines that occur more than once as identical rows, with their copy count."""
+    return (clean_lines(sales).groupBy(*sales.columns)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select("rowid", "orderid", "copies"))

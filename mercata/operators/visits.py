@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercata.functions.text import decimal_number
 from mercata.functions.dates import floor_epoch_millis
 from mercata.functions.messages import delimited_line, visit_fields
 
@@ -27,14 +28,19 @@ def decode(records: DataFrame, *keep: str) -> DataFrame:
         "visit_date", "country", "last_action", "duration"))
 
 
+#: Milliseconds from the epoch that still fit a timestamp's microseconds.
+MOST_MILLIS = (2 ** 63 - 1) // 1000
+
+
 def event_millis() -> Column:
-    """Event time as epoch milliseconds; NULL when ``visit_date`` is not an integer."""
-    return F.col("visit_date").try_cast("bigint")
+    """Event time as epoch milliseconds; NULL when ``visit_date`` is no integer or no timestamp."""
+    millis = F.col("visit_date").try_cast("bigint")
+    return F.when(millis.between(-MOST_MILLIS, MOST_MILLIS), millis)
 
 
 def duration_number() -> Column:
     """Duration as a number; NULL for text that is not one."""
-    return F.col("duration").try_cast("double")
+    return decimal_number(F.col("duration"))
 
 
 def cart_lines(visits: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from mercata.operators import audit as ops
 from mercata.sources import files, jdbc
 from mercata.sources.tables import read_table
 from mercata.sources.topics import DirectoryTopics, KafkaTopics
-from mercata.workspace import run_dir
+from mercata.workspace import run_dir, unique_name
 
 FEED_TOPIC = "audit-eventlog"
 
@@ -113,15 +113,17 @@ def publish_daily_summary(spark: SparkSession, changes: DataFrame,
 
     ``table`` is a Parquet path or a database table. ``day`` defaults to
     today (UTC) and is read once, for both the filter and the topic name.
-    The table is created first and the job fails if it already exists,
-    before anything is published. The summary is computed once: the topic
-    is fed from the stored table.
+    Each run publishes the changes to a feed topic of its own and counts only
+    that, so another day or a repeated run never counts events twice. The job
+    fails if the table exists, before it publishes a summary. The summary is
+    computed once: its topic is fed from the stored table.
     """
     day = day or dt.datetime.now(dt.timezone.utc).date().isoformat()
     envelopes = ops.insert_envelopes(changes)
+    feed_topic = unique_name(FEED_TOPIC)
     topics.write(envelopes.select(F.col("document_id").cast("string").alias("key"), "value"),
-                 FEED_TOPIC)
-    feed = topics.read(spark, FEED_TOPIC).select(F.col("value").cast("string").alias("value"))
+                 feed_topic)
+    feed = topics.read(spark, feed_topic).select(F.col("value").cast("string").alias("value"))
     summary = ops.daily_summary(ops.decode_envelopes(feed), day)
     if isinstance(table, jdbc.Table):
         jdbc.write(summary, table.db, table.name, mode="errorifexists")

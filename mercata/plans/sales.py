@@ -313,25 +313,25 @@ WHERE {_REAL_LINES}
 GROUP BY 1, 2, 3, 4, 5 ORDER BY 2 DESC
 """
 
-VIP_SALES_ROWS_SQL = f"""
+VIP_SALES_ROWS_SQL = """
 SELECT rowid, orderid, orderdate, companyname, productcategory, saleamount
 FROM sales_all_years
-WHERE {_REAL_LINES} AND companyname IN (SELECT name FROM vip_names)
+WHERE companyname IN (SELECT name FROM vip_names)
 """
 
-VIP_CATEGORY_SALES_SQL = f"""
+VIP_CATEGORY_SALES_SQL = """
 SELECT companyname, productcategory, count(DISTINCT orderid) AS order_count,
        sum(saleamount) AS total_sales
 FROM sales_all_years
-WHERE {_REAL_LINES} AND companyname IN (SELECT name FROM vip_names)
+WHERE companyname IN (SELECT name FROM vip_names)
 GROUP BY 1, 2
 """
 
-VIP_CLIENT_SALES_SQL = f"""
+VIP_CLIENT_SALES_SQL = """
 SELECT s.companyname, s.productcategory, c.marketcaplabel, c.marketcapamount, c.ipoyear,
        c.symbol, count(DISTINCT s.orderid) AS order_count, sum(s.saleamount) AS total_sales
 FROM (SELECT * FROM sales_all_years
-      WHERE {_REAL_LINES} AND companyname IN (SELECT name FROM vip_names)) s
+      WHERE companyname IN (SELECT name FROM vip_names)) s
 JOIN company_listing c ON s.companyname = c.name
 GROUP BY 1, 2, 3, 4, 5, 6
 """

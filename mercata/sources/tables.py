@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: How much older than the newest file a new file may be before a stream skips it: without limit.
+ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
@@ -27,7 +30,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *,
     base = data_dir.rstrip("/")
     path = f"{base}/{name}.parquet"
     batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema)
+    reader = spark.readStream.schema(batch.schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = batch.inputFiles()

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mercata.operators.logs import with_ingest_headers
 from mercata.sources.files import write_text_lines
+from mercata.sources.tables import ANY_AGE
 
 LINES_PER_FILE = 10_000
 
@@ -22,7 +23,7 @@ LINES_PER_FILE = 10_000
 def spool_text_stream(spark: SparkSession, spool_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Text files dropped into ``spool_dir`` as a stream of ``(path, line)`` events."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(spool_dir).selectExpr("_metadata.file_path AS path", "value AS line")
