@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercata.llm.rows import ROW, sized, with_rows
+from mercata.llm.rows import ROW, sized, whole_rows, with_rows
 from mercata.workspace import cut_lineage
 
 #: Places of the words that each mask takes in. In a window of 12 words or more no choice of
@@ -102,4 +102,4 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that hold a benchmark passage; all columns are kept."""
     rows = cut_lineage(benchmark_overlaps(docs, benchmark).select(ROW).distinct())
-    return with_rows(docs, *docs.columns).join(rows, ROW, "left_anti").drop(ROW)
+    return whole_rows(docs).join(rows, ROW, "left_anti").select("own.*")

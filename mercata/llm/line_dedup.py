@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.llm.components import connected_components
-from mercata.llm.rows import ROW, sized, slices, stored, utf8, with_rows
+from mercata.llm.rows import ROW, sized, slices, stored, utf8, whole_rows, with_rows
 from mercata.workspace import cut_lineage
 
 #: Bytes of a shingle.
@@ -228,15 +228,16 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     repeated = cut_lineage(repeated.join(stays, "component").select("line", "stays"))
     gone = cut_lineage(places.join(sized(repeated), "line").where("place <> stays")
                        .groupBy(F.col(f"place.{ROW}").alias(ROW))
-                       .agg(F.collect_list(F.col("place.at").cast("int")).alias("_gone")))
+                       .agg(F.collect_list(F.col("place.at").cast("int")).alias("gone")))
 
     split = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "_gone")
-    changed = with_rows(docs, *docs.columns).join(sized(gone), ROW, "left").withColumn(
-        "text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
-            F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n")))
-    changed = changed.where(F.col("_gone").isNull() | F.col("text").rlike(r"[^ \t-\r]"))
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars"))
-                                     .otherwise(F.length("text").cast("long")))
-    return changed.select(*docs.columns)
+    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "gone")
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(
+        F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n"))
+    changed = (whole_rows(docs, "text").join(sized(gone), ROW, "left")
+               .select("own", "gone", text.alias("text"))
+               .where(F.col("gone").isNull() | F.col("text").rlike(r"[^ \t-\r]")))
+    new = {"text": F.col("text"),
+           "n_chars": F.when(F.col("gone").isNull(), F.col("own.n_chars")).otherwise(
+               F.length("text").cast("long")) if "n_chars" in docs.columns else None}
+    return changed.select(*(new.get(c, F.col(f"own.`{c}`")).alias(c) for c in docs.columns))

@@ -15,6 +15,9 @@ from mercata.llm.rows import once
 #: ASCII white space, which separates words.
 SPACE = " \t\n\x0b\x0c\r"
 
+#: Columns that the rules judge by.
+MEASUREMENTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+
 #: Rules in the order of their bits: (name, condition under which a document fails).
 RULES = [
     ("few_words", "n_words < 50"),
@@ -53,7 +56,8 @@ def measure(docs: DataFrame) -> DataFrame:
     words = F.when(F.length(trimmed) == 0, F.array().cast("array<string>")).otherwise(
         F.split(trimmed, r"[ \t-\r]+"))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(SPACE))) > 0)
-    counted = docs.withColumns({"_text": text, "_words": words, "_lines": lines})
+    counted = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_own"),
+                          text.alias("_text"), words.alias("_words"), lines.alias("_lines"))
     windows = F.transform(F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))),
                           lambda word, i: F.xxhash64(word, F.get("_words", i + 1),
                                                      F.get("_words", i + 2)))
@@ -79,8 +83,9 @@ def measure(docs: DataFrame) -> DataFrame:
         F.transform("_places", lambda i, k: F.least(
             F.lit(3), F.coalesce(F.get("_places", k + 1) - i, F.lit(3)))),
         F.lit(0).cast("long"), lambda total, n: total + n)
-    return (counted.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long")))
-            .drop("_text", "_words", "_lines", "_windows", "_ordered", "_places"))
+    counted = counted.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long")))
+    own = [c for c in docs.columns if c not in MEASUREMENTS and c != "failures"]
+    return counted.select(*(F.col(f"_own.`{c}`").alias(c) for c in own), *MEASUREMENTS)
 
 
 def ledger(docs: DataFrame) -> DataFrame:

@@ -24,6 +24,15 @@ def with_rows(docs: DataFrame, *columns: str | Column) -> DataFrame:
     return docs.select(*columns, F.monotonically_increasing_id().alias(ROW))
 
 
+def whole_rows(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """Like :func:`with_rows`, with all of a row's own columns together in ``own``.
+
+    There they can't clash with the names of columns that are added on the way.
+    """
+    return with_rows(docs, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("own"),
+                     *columns)
+
+
 def once(value: Column) -> Column:
     """``value``, kept from being worked out again by each filter that uses it.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercata.llm.components import connected_components
-from mercata.llm.rows import ROW, slices, utf8, with_rows
+from mercata.llm.rows import ROW, slices, utf8, whole_rows, with_rows
 from mercata.workspace import cut_lineage
 
 BITS = 64
@@ -152,4 +152,4 @@ def one_of_each_group(docs: DataFrame, *, words: int = 3, max_bits: int = 2) ->
     """
     _, groups = _grouped(docs, words, max_bits)
     kept = groups.select(F.col(f"first.{ROW}").alias(ROW)).distinct()
-    return with_rows(docs, *docs.columns).join(kept, ROW, "left_semi").drop(ROW)
+    return whole_rows(docs).join(kept, ROW, "left_semi").select("own.*")

@@ -26,6 +26,9 @@ SAMPLE_BYTES = 16_000
 #: Weights of a model; features are hashed to them.
 WEIGHTS = 1 << 18
 
+#: Longest slope that training follows in one step.
+STEEPEST = 0.05
+
 #: Distinct words whose weight a task keeps.
 _KEPT = 500_000
 _SENTENCE = re.compile(rb"[^.!?\n]+")
@@ -84,7 +87,9 @@ def fit(texts: list[bytes], toxic: list[int], *, steps: int = 200, rate: float =
         pull = np.where(labels, -toxic_weight / np.expm1(np.maximum(none, 1e-3)), 1.0)
         pull = pull[owners] / (1 + np.exp(-odds))
         slope = np.append(np.bincount(places, pull[sentences], len(columns)), pull.sum())
-        speed = 0.9 * speed + slope / len(texts) + decay * np.append(value[:-1], 0)
+        slope = slope / len(texts) + decay * np.append(value[:-1], 0)
+        # Words that are in nearly all sentences would otherwise make the steps overshoot.
+        speed = 0.9 * speed + slope * min(1, STEEPEST / np.linalg.norm(slope))
         value -= rate * speed
     weights[columns] = value[:-1]
     return SentenceModel(weights, float(value[-1]))
