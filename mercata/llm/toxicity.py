@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from mercata.llm.rows import slices, utf8
 
 #: Labelled documents that a model is fitted on at most, and their longest text in bytes.
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 8_000
 SAMPLE_BYTES = 16_000
 
 #: Weights of a model; features are hashed to them.
