@@ -111,8 +111,13 @@ def merge_changes(target: DataFrame | None, changes: DataFrame) -> DataFrame:
         (F.col("operation_type") == F.lit("delete")).alias("deleted"),
         F.when(F.col("operation_type") != F.lit("delete"), F.col("full_document"))
         .alias("full_document"))
-    both = incoming if target is None else target.select(*incoming.columns).unionByName(incoming)
-    latest = (both.groupBy("document_id")
+    return latest_documents(incoming if target is None else
+                            target.select(*incoming.columns).unionByName(incoming))
+
+
+def latest_documents(stored: DataFrame) -> DataFrame:
+    """The latest row of each document id, of rows laid out like a document table."""
+    latest = (stored.groupBy("document_id")
               .agg(F.max(F.struct(_change_order().alias("order"), "deleted",
                                   "full_document")).alias("last")))
     return latest.select(

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from mercata.operators import audit as ops
@@ -57,31 +56,36 @@ def audit_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.distinct_users_approx(_events(spark, data_dir))
 
 
-DOCUMENT_BUCKETS = 64
+DOCUMENT_SCHEMA = ("document_id bigint, cluster_time timestamp, change_id string, "
+                   "deleted boolean, full_document string")
 
 
-def merge_into(spark: SparkSession, table_path: str, changes: DataFrame,
-               buckets: int = DOCUMENT_BUCKETS) -> DataFrame:
+def read_documents(spark: SparkSession, table_path: str) -> DataFrame:
+    """The document table as it is after all merges, one row per document id."""
+    return ops.latest_documents(spark.read.schema(DOCUMENT_SCHEMA)
+                                .option("recursiveFileLookup", "true").parquet(table_path))
+
+
+def merge_into(spark: SparkSession, table_path: str, changes: DataFrame) -> DataFrame:
     """Merge a batch of changes into the document table at ``table_path``.
 
-    The table is Parquet partitioned by ``bucket``, a hash of the document
-    id into ``buckets`` folders. A merge reads only the buckets its changes
-    touch (a partition filter on the bucket list, which has at most
-    ``buckets`` entries), merges them with the changes, checkpoints the
-    result to the shared folder and writes it back with dynamic partition
-    overwrite, so untouched buckets are neither read nor rewritten.
-    Merging is idempotent: a merge that fails midway, or runs twice, leaves
-    every bucket in a merged state. Returns the table as it is afterwards.
+    A merge only adds files, with the latest new change of each document, and
+    readers take the latest one of all. So its cost follows the changes and not
+    the table, and no file is ever replaced: a merge that fails midway loses
+    nothing, and running it again leaves the same documents. Returns the
+    table as it is afterwards.
+    """
+    ops.merge_changes(None, changes).write.mode("append").parquet(table_path)
+    return read_documents(spark, table_path)
+
+
+def compact_documents(spark: SparkSession, table_path: str, compacted_path: str) -> DataFrame:
+    """Write the document table to a new folder with one row per document.
+
+    Reads get slower with every merge, so now and then go on with a compacted copy.
     """
-    bucket = F.pmod(F.xxhash64("document_id"), F.lit(buckets)).cast("int")
-    touched = [r[0] for r in changes.select(bucket.alias("b")).distinct().collect()]
-    try:
-        target = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
-    except AnalysisException:
-        target = None
-    merged = ops.merge_changes(target, changes).withColumn("bucket", bucket)
-    files.append_partitioned(merged, table_path, "bucket", mode="overwrite")
-    return spark.read.parquet(table_path)
+    files.write_parquet(read_documents(spark, table_path), compacted_path)
+    return read_documents(spark, compacted_path)
 
 
 def audit_document_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 #: How much older than the newest file a new file may be before a stream skips it: without limit.
 ANY_AGE = "36500d"
@@ -17,6 +19,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet files at ``path``, or None if there is no such path; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, *,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream.

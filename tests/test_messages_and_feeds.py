@@ -131,23 +131,34 @@ def test_documents_decode_like_their_envelopes(spark, sf001, odd):
         assert compare(direct, wrapped) is None
 
 
-def test_incremental_merges_equal_one_merge_and_touch_only_their_buckets(spark, sf001, tmp_path):
-    from .oracle import compare, formatted_plan
+def test_incremental_merges_equal_one_merge_and_replace_no_file(spark, sf001, tmp_path):
+    from .oracle import compare
     changes = spark.read.parquet(f"{sf001}/audit_changes.parquet")
     cut = changes.agg(F.expr("percentile_approx(unix_micros(cluster_time), 0.5)")).first()[0]
     early = changes.where(F.unix_micros("cluster_time") <= cut)
     late = changes.where(F.unix_micros("cluster_time") > cut)
     table = str(tmp_path / "docs")
-    audit.merge_into(spark, table, early)
-    after = audit.merge_into(spark, table, late)
+    audit.merge_into(spark, table, late)
+    before = {f: f.read_bytes() for f in (tmp_path / "docs").glob("*.parquet")}
+    after = audit.merge_into(spark, table, early)
+    assert before and all(f.read_bytes() == data for f, data in before.items())
     whole = audit_ops.merge_changes(None, changes)
     cols = ["document_id", "cluster_time", "change_id", "deleted", "full_document"]
     assert compare(after.select(*cols).collect(), whole.select(*cols).collect()) is None
-    one = changes.where("operation_type = 'insert'").limit(1)
-    bucket = F.pmod(F.xxhash64("document_id"), F.lit(audit.DOCUMENT_BUCKETS))
-    (b,) = one.select(bucket).first()
-    plan = formatted_plan(spark.read.parquet(table).where(F.col("bucket").isin([b])))
-    assert "PartitionFilters: [isnotnull(bucket" in plan
+    compact = audit.compact_documents(spark, table, str(tmp_path / "compact"))
+    assert compare(compact.select(*cols).collect(), whole.select(*cols).collect()) is None
+
+
+def test_merges_keep_documents_of_a_table_in_folders_and_of_a_merge_that_broke_off(
+        spark, sf001, tmp_path):
+    changes = spark.read.parquet(f"{sf001}/audit_changes.parquet")
+    whole = audit_ops.merge_changes(None, changes).checkpoint()
+    table = str(tmp_path / "docs")
+    whole.withColumn("bucket", F.col("document_id") % 3).write.partitionBy("bucket").parquet(table)
+    # As after a merge that stopped halfway: only some of its documents arrived.
+    whole.where("document_id % 2 = 0").write.mode("append").parquet(table)
+    after = audit.merge_into(spark, table, changes.limit(1))
+    assert after.count() == after.select("document_id").distinct().count() == whole.count()
 
 
 def test_unfulfilled_count_matches_a_brute_force_count(spark, sf001):
