@@ -91,6 +91,21 @@ def summary_messages(summary: DataFrame) -> DataFrame:
                                      "count"), F.col("name"))
 
 
+def product_board(events: DataFrame) -> DataFrame:
+    """Visits and purchases of each product and creation day, with their ranks on that day.
+
+    ``is_new`` marks the first day of a product. The ranks see one row per product and day.
+    """
+    return (events.select(leading_iso_date(F.col("created_at")).alias("day"), "product_id", "type")
+            .where("day IS NOT NULL AND product_id IS NOT NULL")
+            .groupBy("day", "product_id")
+            .agg(F.count_if(F.coalesce(F.col("type") == "PAGE", F.lit(False))).alias("visits"),
+                 F.count_if(F.coalesce(F.col("type") == "ORDER", F.lit(False))).alias("purchases"))
+            .selectExpr("*", "rank() OVER (PARTITION BY day ORDER BY visits DESC) AS visit_rank",
+                        "rank() OVER (PARTITION BY day ORDER BY purchases DESC) AS purchase_rank",
+                        "day = min(day) OVER (PARTITION BY product_id) AS is_new"))
+
+
 def _change_order():
     return F.struct("cluster_time", "change_id")
 

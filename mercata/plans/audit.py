@@ -56,6 +56,10 @@ def audit_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.distinct_users_approx(_events(spark, data_dir))
 
 
+def audit_product_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.product_board(_events(spark, data_dir))
+
+
 DOCUMENT_SCHEMA = ("document_id bigint, cluster_time timestamp, change_id string, "
                    "deleted boolean, full_document string")
 
@@ -186,6 +190,22 @@ WHERE regexp_matches(substring(created_at, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$
 GROUP BY 1, 2, 3, 4
 """
 
+AUDIT_PRODUCT_BOARD_SQL = _DECODED_INSERTS + """
+, daily AS (
+  SELECT TRY_CAST(substring(created_at, 1, 10) AS DATE) AS day, product_id,
+         count(*) FILTER (WHERE type = 'PAGE') AS visits,
+         count(*) FILTER (WHERE type = 'ORDER') AS purchases
+  FROM events
+  WHERE regexp_matches(substring(created_at, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+    AND TRY_CAST(substring(created_at, 1, 10) AS DATE) IS NOT NULL AND product_id IS NOT NULL
+  GROUP BY 1, 2)
+SELECT day, product_id, visits, purchases,
+       CAST(rank() OVER (PARTITION BY day ORDER BY visits DESC) AS INT) AS visit_rank,
+       CAST(rank() OVER (PARTITION BY day ORDER BY purchases DESC) AS INT) AS purchase_rank,
+       day = min(day) OVER (PARTITION BY product_id) AS is_new
+FROM daily
+"""
+
 _CURRENT_DOCUMENTS = """
 WITH ranked AS (
   SELECT document_id, full_document, cluster_time, operation_type,
