@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import os
 from collections.abc import Callable
 
 #: How byte-level vocabularies stored as ranks split a text before they join bytes.
@@ -34,6 +35,7 @@ def _encoder(kind: str, content: str) -> Callable[[list[str]], list[list[int]]]:
                                    special_tokens={}).encode_ordinary
         return lambda texts: [encode(t) for t in texts]
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core has a task of its own already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(content)
