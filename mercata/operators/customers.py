@@ -91,6 +91,31 @@ def orders_by_address(customers: DataFrame, word: str = "widget") -> DataFrame:
                  F.sum(F.col("i.price") * F.col("i.qty")).alias("order_amount")))
 
 
+def basket_pairs(customers: DataFrame) -> DataFrame:
+    """Items that are ordered together: orders with both, and their lift over chance.
+
+    Item names are compared in lower case without outer spaces and count once per
+    order. Pairs are formed inside each order, in the task that reads it.
+    """
+    names = F.transform("o.items", lambda item: F.trim(F.lower(item["name"])))
+    baskets = (customers.select(F.explode("orders").alias("o"))
+               .select(F.array_sort(F.array_distinct(F.filter(names, lambda n: F.length(n) > 0)))
+                       .alias("items"))
+               .where(F.size("items") > 0))
+    n_orders = baskets.count()
+    item = (baskets.select(F.explode("items").alias("item")).groupBy("item")
+            .agg(F.count(F.lit(1)).cast("double").alias("n")))
+    with_later = F.transform("items", lambda a, i: F.transform(
+        F.slice("items", i + 2, F.size("items")),
+        lambda b: F.struct(a.alias("item_a"), b.alias("item_b"))))
+    pairs = (baskets.select(F.explode(F.flatten(with_later)).alias("pair")).select("pair.*")
+             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders")))
+    return (pairs.join(item.select(F.col("item").alias("item_a"), F.col("n").alias("n_a")), "item_a")
+            .join(item.select(F.col("item").alias("item_b"), F.col("n").alias("n_b")), "item_b")
+            .select("item_a", "item_b", "orders",
+                    (F.col("orders") * n_orders / (F.col("n_a") * F.col("n_b"))).alias("lift")))
+
+
 def _link_keys(customers: DataFrame) -> DataFrame:
     """(id, key) pairs: a customer links to everyone sharing one of its keys."""
     name_key = collapsed_name(F.col("name"))

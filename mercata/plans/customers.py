@@ -45,6 +45,10 @@ def orders_by_address(spark: SparkSession, data_dir: str, word: str = "widget")
     return ops.orders_by_address(_customers(spark, data_dir), word)
 
 
+def customer_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.basket_pairs(_customers(spark, data_dir))
+
+
 def customer_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duplicate_groups(_customers(spark, data_dir))
 
@@ -98,6 +102,21 @@ WHERE contains(lower(v.i.name), 'widget')
 GROUP BY 1, 2, 3, 4
 """
 
+CUSTOMER_BASKET_PAIRS_SQL = """
+WITH numbered AS (
+  SELECT row_number() OVER () AS id, u.o AS o FROM customer_profiles c, unnest(c.orders) AS u(o)),
+items AS (
+  SELECT DISTINCT id, trim(lower(v.i.name), ' ') AS item
+  FROM numbered, unnest(numbered.o.items) AS v(i) WHERE trim(lower(v.i.name), ' ') <> ''),
+counts AS (SELECT item, count(*) AS n FROM items GROUP BY item),
+pairs AS (
+  SELECT a.item AS item_a, b.item AS item_b, count(*) AS orders
+  FROM items a JOIN items b ON a.id = b.id AND a.item < b.item GROUP BY 1, 2)
+SELECT item_a, item_b, orders,
+       CAST(orders AS DOUBLE) * (SELECT count(DISTINCT id) FROM items) / (ca.n * cb.n) AS lift
+FROM pairs JOIN counts ca ON ca.item = item_a JOIN counts cb ON cb.item = item_b
+"""
+
 CUSTOMER_DUPLICATE_GROUPS_SQL = r"""
 WITH RECURSIVE keys AS (
   SELECT id, 'n:' || regexp_replace(regexp_replace(lower(name), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g') AS k

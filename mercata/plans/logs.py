@@ -14,6 +14,9 @@ from mercata.workspace import run_dir
 
 TABLE = "server_log_lines"
 
+#: Files that one batch of a collection takes at most; the next batch goes on from there.
+FILES_PER_BATCH = 1000
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE)
@@ -49,7 +52,8 @@ def log_collection(spark: SparkSession, data_dir: str, host: str | None = None)
     host = host or socket.gethostname()
     root = run_dir(spark, "log-collection")
     for _ in range(2):
-        events = stream_table(spark, data_dir, TABLE).select("path", "line")
+        events = stream_table(spark, data_dir, TABLE,
+                              max_files_per_trigger=FILES_PER_BATCH).select("path", "line")
         run_to_end(streams.collect(events, host, f"{root}/store", f"{root}/checkpoint"))
     return streams.read_collected(spark, f"{root}/store")
 
