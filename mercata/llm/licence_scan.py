@@ -1,9 +1,9 @@
 """Find licence notices through the positions of rare words.
 
 The index holds the rarest words of each notice template with their places in it.
-Rarity is measured over the scanned files themselves. A file is looked up by its
-own rarest licence words: when several of them stand as far apart as in a
-template, the notice is there, and the template's key phrase confirms it.
+Rarity is measured over the scanned files themselves. A file is looked up by all
+indexed words of the templates whose key phrase it holds: when several of them stand
+as far apart as in a template, the notice is there, however many others there are.
 Notices that are one fixed phrase are found and counted directly.
 """
 
@@ -56,9 +56,8 @@ TEMPLATES = [
      "unencumbered software released into the public domain"),
 ]
 
-#: Rare words that the index holds of each template, and that a file is looked up by.
+#: Rare words that the index holds of each template.
 INDEXED = 6
-LOOKED_UP = 16
 
 _GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -117,10 +116,12 @@ def template_matches(files: DataFrame, rarity: dict[str, float]) -> DataFrame:
                      for i, w in enumerate(words) if w in rare]
     spark = files.sparkSession
     index = spark.createDataFrame(postings, "word string, template int, place int, size int")
-    ranked = sorted({w for w, *_ in postings}, key=lambda w: (-rarity[w], w))
 
-    # array_intersect keeps the order of its first side, here from rare to common.
-    own = F.slice(F.array_intersect(F.array(*map(F.lit, ranked)), F.col("words")), 1, LOOKED_UP)
+    own = F.array_distinct(F.flatten(F.array(*(
+        F.when(F.contains("padded", F.lit(f" {key} ")),
+               F.array(*map(F.lit, sorted({w for w, n, *_ in postings if n == number}))))
+        .otherwise(F.array().cast("array<string>"))
+        for number, (*_, key) in enumerate(TEMPLATES)))))
     split = files.select(ROW, "padded", F.split(F.btrim("padded"), " ").alias("words"))
     keyed = F.lit(False)
     for key in sorted({key for *_, key in TEMPLATES}):

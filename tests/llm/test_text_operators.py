@@ -167,6 +167,18 @@ def test_licence_places_and_templates(spark, nothing):
     assert licence_scan.scan_licences(nothing).count() == 0
 
 
+def test_every_notice_of_a_file_gets_its_label(spark):
+    notices = {label: text for label, text, _ in licence_scan.TEMPLATES}
+    three = " -- ".join(notices[label] for label in ("mit", "apache-2", "gpl"))
+    every = "\n\n".join(text for _, text, _ in licence_scan.TEMPLATES)
+    # The other texts make the words of the notices differ in rarity.
+    rows = [three, every, *notices.values(), *["a walk along the river of the free"] * 20]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licence_scan.scan_licences(docs).collect()}
+    assert got[0] == "apache-2,gpl,mit"
+    assert got[1] == ",".join(sorted(notices))
+
+
 def test_seeds_find_passages_with_replaced_words(spark, docs, nothing):
     for n in (12, 13):
         for bad in itertools.combinations(range(n), 2):
