@@ -2,8 +2,8 @@
 
 Each line gets a MinHash signature over its character shingles. Lines that agree in
 a whole band of the signature are candidates, and their shingles are compared
-exactly before they are linked. Equal lines are one from the start. Linked lines
-form components, and only one line of each component stays.
+exactly before they are linked. Equal lines are one from the start, however short.
+Linked lines form components, and only one line of each component stays.
 """
 
 from __future__ import annotations
@@ -25,9 +25,6 @@ SHINGLE = 10
 BANDS, BAND = 12, 5
 SIMILARITY = 0.8
 
-#: Lines of fewer bytes repeat by chance and always stay.
-SHORTEST = 40
-
 _SIZE = BANDS * BAND
 _NONE = np.iinfo("u8").max
 #: The order in which each place of a signature asks the others; a fixed shuffle.
@@ -35,10 +32,10 @@ _ASK = np.random.default_rng(1).permuted(np.tile(np.arange(_SIZE), (_SIZE, 1)),
 
 
 def _lines(data: bytes) -> Iterator[tuple[int, bytes]]:
-    """Places and normal forms of the lines that are long enough."""
+    """Places and normal forms of the lines that aren't blank."""
     for at, line in enumerate(data.split(b"\n")):
         line = line.strip(b" \t\r")
-        if len(line) >= SHORTEST:
+        if line:
             yield at, line.lower()
 
 
@@ -88,12 +85,15 @@ def signature_bands(lines: list[bytes]) -> np.ndarray:
 
 
 def _buckets(rows: DataFrame) -> DataFrame:
-    """(bucket, line) for every band of every line; a task gives most lines once only."""
+    """(bucket, line) for every band of every line; a task gives most lines once only.
+
+    A line shorter than a shingle is similar to equal ones only and needs no bands.
+    """
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in slices(batches, 1 << 20):
             new = {_number(line): line for data in batch["data"].to_pylist()
-                   for _, line in _lines(data)}
+                   for _, line in _lines(data) if len(line) >= SHINGLE}
             new = {number: line for number, line in new.items() if number not in seen}
             if len(seen) > 500_000:
                 seen.clear()
@@ -107,7 +107,7 @@ def _buckets(rows: DataFrame) -> DataFrame:
 
 
 def _places(rows: DataFrame) -> DataFrame:
-    """(line, doc_id, _row, at) for every line that is long enough."""
+    """(line, doc_id, _row, at) for every line that isn't blank."""
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [(_number(line), doc_id, row, at) for doc_id, row, data in zip(
@@ -207,9 +207,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A line is what stands between line ends. Lines are similar if the sets of their
     shingles, with A-Z as a-z and without outer white space, have a Jaccard similarity
-    of 0.8 or more. The line that stays is the first one in the document with the
-    smallest ``doc_id``. Lines of under ``SHORTEST`` bytes always stay. All columns are
-    kept, and ``n_chars``, where there is one, becomes the length of the new text.
+    of 0.8 or more; a line shorter than a shingle is one shingle. The line that stays is
+    the first one in the document with the smallest ``doc_id``. Blank lines only set
+    others apart and stay. All columns are kept, and ``n_chars``, where there is one,
+    becomes the length of the new text.
 
     A document that loses lines and has no word left is dropped; NULL and empty texts
     stay as they are. Rows that repeat a ``doc_id`` are documents of their own. ``docs``

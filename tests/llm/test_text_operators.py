@@ -241,11 +241,18 @@ def test_one_line_of_each_component_stays(spark, nothing):
     docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows],
                                  "doc_id long, text string, n_chars long").checkpoint()
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert got == {1: rows[0][1], 2: "own words", 4: None, 5: "", 6: "short\nshort", None: "no id",
-                   7: "last"}
+    assert got == {1: rows[0][1], 2: "own words", 4: None, 5: "", None: "no id", 7: "last"}
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_are_compared_too(spark):
+    rows = [(1, "Menu\n\nok\nRead more about us"), (2, "menu \n\nnew\n\nRead more about us"),
+            (3, "ok\n\n\tMenu")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").checkpoint()
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: rows[0][1], 2: "\nnew\n"}
+
+
 def test_toxic_sentences_are_learnt_from_document_labels(spark, nothing):
     rng = random.Random(7)
 
