@@ -20,7 +20,7 @@ from mercata.llm.rows import ROW, sized, slices, stored, utf8, whole_rows, with_
 from mercata.workspace import cut_lineage
 
 #: Bytes of a shingle.
-SHINGLE = 10
+SHINGLE = 5
 #: Bands and the hashes in each: of pairs with similarity 0.8, 99 in 100 share a band.
 BANDS, BAND = 12, 5
 SIMILARITY = 0.8

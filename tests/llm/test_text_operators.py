@@ -253,6 +253,15 @@ def test_short_lines_are_compared_too(spark):
     assert got == {1: rows[0][1], 2: "\nnew\n"}
 
 
+def test_lines_of_ordinary_length_may_differ_in_a_few_characters(spark):
+    line = "the river walks past the old stone bridge and turns towards the harbour"
+    rows = [(1, line), (2, line.replace(" and ", " an ")), (3, line.replace("stone", "stome")),
+            (4, line.replace("old stone bridge", "new wooden houses"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").checkpoint()
+    got = {r.doc_id for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1, 4}
+
+
 def test_toxic_sentences_are_learnt_from_document_labels(spark, nothing):
     rng = random.Random(7)
 
