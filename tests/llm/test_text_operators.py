@@ -12,6 +12,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mercata.llm import (best_fit_packing, binary_packing, components, decontamination,
                          licence_scan, line_dedup, ppm, quality_rules, simhash, token_counts,
                          toxicity)
@@ -262,6 +263,15 @@ def test_lines_of_ordinary_length_may_differ_in_a_few_characters(spark):
     assert got == {1, 4}
 
 
+def test_pipeline_keeps_nothing_of_a_copied_document(spark):
+    text = "\n\n".join(["Contents", _text(8, 60).replace("\n", " "), "by the river", "- light",
+                       _text(9, 60).replace("\n", " "), "Back"])
+    docs = spark.createDataFrame([(i, text) for i in (1, 2, 3)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_lines(spark, docs.checkpoint(), "").checkpoint()
+    kept = corpus_pipeline.drop_near_duplicates(spark, kept, "")
+    assert [tuple(r) for r in kept.collect()] == [(1, text)]
+
+
 def test_toxic_sentences_are_learnt_from_document_labels(spark, nothing):
     rng = random.Random(7)
 
