@@ -8,6 +8,9 @@ passage counts if enough of them agree.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,12 @@ from mercata.workspace import cut_lineage
 #: Places of the words that each mask takes in. In a window of 12 words or more no choice of
 #: replaced words within the allowed share can hit every place where a mask fits.
 MASKS = [(0, 1, 3, 4), (0, 1, 2, 4)]
+LONG = 12
+
+#: All masks over four of five words. Shorter items need them: some five neighbouring words
+#: of an item have at most one replaced word, and the mask that leaves it out fits there.
+SHORT_MASKS = list(combinations(range(5), 4))
+SHORT = 5
 
 #: Words that are compared around a hit, and how many of them must agree.
 WINDOW = 13
@@ -31,15 +40,26 @@ def _word_hashes(text: str = "text") -> Column:
         F.transform(F.split(words, " "), lambda word: F.xxhash64(word)))
 
 
-def _seeds(texts: DataFrame, key: str) -> DataFrame:
+def masks_for(n_words: int) -> list[tuple[int, ...]]:
+    """Masks that find an item of so many words, whichever of them may be replaced.
+
+    In an item of under ``SHORT`` words none may be, so the mask takes in all of them.
+    """
+    if n_words < SHORT:
+        return [tuple(range(n_words))]
+    return MASKS if n_words >= LONG else SHORT_MASKS
+
+
+def _seeds(texts: DataFrame, key: str, masks: list[tuple[int, ...]]) -> DataFrame:
     """(key, at, seed) for every mask at every place of ``hashes`` where it fits."""
-    last = max(map(max, MASKS))
+    last = max(map(max, masks))
     shifted = F.arrays_zip(*(F.slice("hashes", i + 1, F.greatest(F.size("hashes") - i, F.lit(0)))
                              .alias(f"w{i}") for i in range(last + 1)))
     placed = texts.select(key, F.posexplode(shifted).alias("at", "w"))
     seeds = F.array(*(F.when(F.col(f"w.w{max(mask)}").isNotNull(),
-                             F.xxhash64(F.lit(n), *(F.col(f"w.w{i}") for i in mask)))
-                      for n, mask in enumerate(MASKS)))
+                             F.xxhash64(F.lit(sum(1 << i for i in mask)),
+                                        *(F.col(f"w.w{i}") for i in mask)))
+                      for mask in masks))
     return placed.select(key, "at", F.explode(seeds).alias("seed")).where("seed is not null")
 
 
@@ -48,16 +68,22 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A passage is the window of ``WINDOW`` words (or the whole item, if shorter) that
     agrees best on one alignment of item and text; ``start`` is its first word in the
-    text, and at least ``SHARE`` of its words are equal. Items of fewer words than the
-    shortest mask spans can't be found. ``_row`` numbers the rows of ``docs``.
+    text, and at least ``SHARE`` of its words are equal. Items without words are never
+    found. ``_row`` numbers the rows of ``docs``.
     """
-    items = benchmark.where("item_id is not null").select(
+    items = benchmark.select(
         F.monotonically_increasing_id().alias("item"), "item_id", _word_hashes().alias("hashes"))
     items = cut_lineage(items)
-    wanted = cut_lineage(_seeds(items, "item").select("item", F.col("at").alias("place"), "seed")
-                         .distinct())
+    size = F.size("hashes")
+    kind = F.when(size >= LONG, LONG).when(size >= SHORT, SHORT).otherwise(size)
+    # Texts get only the seeds of masks that some item needs.
+    kinds = sorted({LONG} | {r[0] for r in items.select(kind).distinct().collect() if r[0]})
+    wanted = reduce(DataFrame.union, (_seeds(items.where(kind == n), "item", masks_for(n))
+                                      for n in kinds))
+    wanted = cut_lineage(wanted.select("item", F.col("at").alias("place"), "seed").distinct())
+    masks = sorted({mask for n in kinds for mask in masks_for(n)})
     texts = with_rows(docs, "text").select(ROW, _word_hashes().alias("hashes"))
-    hits = (_seeds(texts, ROW).join(sized(wanted), "seed")
+    hits = (_seeds(texts, ROW, masks).join(sized(wanted), "seed")
             .select(ROW, "item", (F.col("at") - F.col("place")).alias("shift")).distinct())
     hits = cut_lineage(hits)
 
@@ -94,12 +120,16 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     each give their own. ``docs`` is read more than once and must give its rows in the
     same order each time, as files, tables and checkpoints do.
     """
-    overlaps = cut_lineage(benchmark_overlaps(docs, benchmark))
+    named = benchmark.where("item_id is not null")
+    overlaps = cut_lineage(benchmark_overlaps(docs, named))
     return (with_rows(docs, "doc_id").join(overlaps, ROW)
             .select("doc_id", "item_id", "start", "n_words", "n_equal"))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark passage; all columns are kept."""
+    """``docs`` without the rows that hold a benchmark passage; all columns are kept.
+
+    Items without an ``item_id`` count like any other.
+    """
     rows = cut_lineage(benchmark_overlaps(docs, benchmark).select(ROW).distinct())
     return whole_rows(docs).join(rows, ROW, "left_anti").select("own.*")

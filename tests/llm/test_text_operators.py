@@ -200,6 +200,23 @@ def test_seeds_find_passages_with_replaced_words(spark, docs, nothing):
     assert decontamination.without_contaminated(docs, items.limit(0)).count() == len(TEXTS)
 
 
+def test_short_and_unnamed_items_are_found(spark):
+    for n in range(1, decontamination.WINDOW + 1):
+        for bad in itertools.combinations(range(n), n - math.ceil(decontamination.SHARE * n)):
+            assert any(not {at + i for i in mask} & set(bad)
+                       for mask in decontamination.masks_for(n) for at in range(n - max(mask)))
+    items = spark.createDataFrame(
+        [(1, "Paris"), (2, "forty two, exactly"), (3, "one two three four five"), (4, "..."),
+         (None, " ".join(f"w{i}" for i in range(20)))], "item_id long, text string")
+    texts = ["it is paris again", "about forty two exactly", "forty two or so", "so one two x four five",
+             "one two x y five", " ".join(f"w{i}" for i in range(20)), "..."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = decontamination.contaminated_passages(rows, items).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 2, 1, 1), (1, 2, 1, 3, 3), (3, 3, 1, 5, 4)]
+    kept = decontamination.without_contaminated(rows, items).collect()
+    assert sorted(r.doc_id for r in kept) == [2, 4, 6]
+
+
 def test_fingerprint_links_in_crowded_keys_are_complete(spark):
     rng = random.Random(4)
     values = {rng.getrandbits(63) for _ in range(50)}
