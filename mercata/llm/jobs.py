@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from mercata.llm.best_fit_packing import pack_best_fit
 from mercata.llm.binary_packing import pack_by_binary_length
 from mercata.llm.decontamination import contaminated_passages
+from mercata.llm.html_wrappers import extract_main_text
+from mercata.llm.importance_resampling import importance_ranks
 from mercata.llm.licence_scan import scan_licences
 from mercata.llm.line_dedup import drop_repeated_lines
 from mercata.llm.ppm import score_texts
 from mercata.llm.quality_rules import ledger, passes
+from mercata.llm.rows import ROW
 from mercata.llm.simhash import near_duplicates
 from mercata.llm.token_counts import token_counts
 from mercata.llm.toxicity import fit_on_labels, score_toxicity
@@ -100,3 +103,14 @@ def quality_rule_results(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fingerprint_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in two bits or fewer."""
     return near_duplicates(read_table(spark, sf_dir, "documents"), words=3, max_bits=2)
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and the quarter that is drawn by it."""
+    return importance_ranks(read_table(spark, sf_dir, "documents"),
+                            read_table(spark, sf_dir, "benchmark")).drop(ROW)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, sf_dir, "pages"))
