@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.workspace import run_dir
@@ -14,13 +14,28 @@ from mercata.workspace import run_dir
 ROW = "_row"
 
 
+#: How many partitions Spark aims for when it splits small tables.
+_SPLITS = "spark.sql.files.minPartitionNum"
+
+
+def _keep_splits(spark: SparkSession) -> None:
+    """Fix the number that file splits are sized by, unless the session has it set.
+
+    Without the setting it is the number of cores at the time of each read.
+    """
+    if spark.conf.get(_SPLITS, None) is None:
+        spark.conf.set(_SPLITS, str(spark.sparkContext.defaultParallelism))
+
+
 def with_rows(docs: DataFrame, *columns: str | Column) -> DataFrame:
     """``columns`` of ``docs`` plus a row number that is unique within ``docs``.
 
     The number is made of the partition and the place in it, so it needs no
     shuffle, and a task that runs again after a lost executor makes the same
-    numbers from the same input split.
+    numbers from the same input split. Files are split alike in every read, however
+    many cores join or leave in between.
     """
+    _keep_splits(docs.sparkSession)
     return docs.select(*columns, F.monotonically_increasing_id().alias(ROW))
 
 

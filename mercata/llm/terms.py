@@ -31,9 +31,12 @@ _HELD = 400_000
 Split = Callable[[bytes], list[bytes]]
 
 
-def count_terms(docs: DataFrame, split: Split) -> DataFrame:
+def count_terms(docs: DataFrame, split: Split, *, least: int = 1) -> DataFrame:
     """(term, n, n_learnt): occurrences of every distinct term.
 
+    With a larger ``least``, tasks leave out what they saw fewer times since they last
+    handed counts on. That is enough to find frequent terms, and most others stay away.
+
     ``docs`` holds ``data`` (binary) and ``learn`` (boolean); ``n_learnt``
     counts the occurrences in rows where ``learn`` is true. Tasks count before
     they shuffle, so a term that fills a third of the corpus costs one row a task.
@@ -43,12 +46,13 @@ def count_terms(docs: DataFrame, split: Split) -> DataFrame:
 
         def flush() -> Iterator[pa.RecordBatch]:
             for learn, counter in held.items():
-                terms, numbers = list(counter), list(counter.values())
+                kept = [(t, n) for t, n in counter.items() if n >= least]
                 counter.clear()
-                for i in range(0, len(terms), 50_000):
-                    n = pa.array(numbers[i:i + 50_000], pa.int64())
+                for i in range(0, len(kept), 50_000):
+                    terms, numbers = zip(*kept[i:i + 50_000])
+                    n = pa.array(numbers, pa.int64())
                     yield pa.record_batch(
-                        [pa.array(terms[i:i + 50_000], pa.binary()), n,
+                        [pa.array(terms, pa.binary()), n,
                          n if learn else pa.array([0] * len(n), pa.int64())],
                         names=["term", "n", "n_learnt"])
 
@@ -78,9 +82,14 @@ def term_sums(docs: DataFrame, split: Split, values: DataFrame, names: list[str]
     occurs, with ``n`` and the columns ``names``, and should be cheap to read
     twice (written or checkpointed). Rows without terms get zero.
     """
-    spark = docs.sparkSession
-    common = spark.sparkContext.broadcast(frequent_terms(values, names))
-    width = len(names)
+    return add_rare(frequent_sums(docs, split, frequent_terms(values, names), len(names)), values,
+                    names)
+
+
+def frequent_sums(docs: DataFrame, split: Split, frequent: dict[bytes, tuple],
+                  width: int) -> DataFrame:
+    """Look up the terms of each row of ``docs``; see :func:`add_rare` for the result."""
+    common = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = common.value
@@ -107,9 +116,8 @@ def term_sums(docs: DataFrame, split: Split, values: DataFrame, names: list[str]
                  pa.array(numbers, pa.int64()), pa.array(sums, pa.list_(pa.float64()))],
                 names=[ROW, "term", "times", "sums"])
 
-    found = docs.select(ROW, "data").mapInArrow(
+    return docs.select(ROW, "data").mapInArrow(
         look_up, f"{ROW} bigint, term binary, times bigint, sums array<double>")
-    return add_rare(found, values, names)
 
 
 def add_rare(found: DataFrame, values: DataFrame, names: list[str]) -> DataFrame:

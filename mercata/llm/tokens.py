@@ -1,4 +1,4 @@
-"""Token ids of whole texts, each distinct word run through the tokenizer once a worker."""
+"""Token ids of whole texts."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import base64
 import os
 from collections.abc import Callable
 
+import numpy as np
+
 #: How byte-level vocabularies stored as ranks split a text before they join bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -13,10 +15,16 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _OTHER_SPACE = [chr(c) for c in (*range(9, 10), *range(11, 14), *range(28, 32), 0x85, 0xA0, 0x1680,
                                  *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
-#: Distinct words whose ids a worker keeps; beyond that it starts afresh.
-_KEPT = 300_000
-#: Kept by tokenizer, so that the tasks that a worker runs one after another share them.
-_WORDS: dict[int, dict[str, bytes]] = {}
+#: Distinct words whose ids a worker keeps, besides those of the time before.
+_KEPT = 150_000
+#: Words that are encoded in one call, and the special token that parts them.
+_TOGETHER = 200
+_MARK = "<|endoftext|>"
+
+#: Signs that often follow a word.
+_SIGNS = ".,;:!?"
+
+Encode = Callable[[list[str]], list[bytes]]
 
 
 def read_tokenizer(path: str) -> tuple[str, str]:
@@ -25,55 +33,102 @@ def read_tokenizer(path: str) -> tuple[str, str]:
         return path.rpartition(".")[2], f.read()
 
 
-def _encoder(kind: str, content: str) -> Callable[[list[str]], list[list[int]]]:
-    if kind == "tiktoken":
-        import tiktoken
-
-        ranks = {base64.b64decode(token): int(rank)
-                 for token, rank in map(str.split, content.splitlines())}
-        encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
-                                   special_tokens={}).encode_ordinary
-        return lambda texts: [encode(t) for t in texts]
+def _rank_encoder(content: str) -> Encode:
+    """Whole texts to ids, for a vocabulary stored as ranks."""
+    import tiktoken
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core has a task of its own already
-    from tokenizers import Tokenizer
+    ranks = {base64.b64decode(token): int(rank)
+             for token, rank in map(str.split, content.splitlines())}
+    encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda texts: [encoding.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes()
+                          for t in texts]
 
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts,
-                                                                     add_special_tokens=False)]
 
+class _WordEncoder:
+    """Texts to ids, each distinct word run through the tokenizer once.
 
-def id_bytes(tokenizer: tuple[str, str], *, end: int) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids, as little-endian unsigned 32-bit numbers.
-
-    The ids are those that the tokenizer gives for the whole text, without added
-    special tokens, followed by ``end``. Tokenizers join no token across the start
-    of a single space, so a text is cut there and each distinct word is encoded
-    once. Texts with runs of spaces or with rarer white space are encoded whole.
+    Tokenizers join no token across the start of a single space, so a text is cut there.
+    Texts with runs of spaces or with rarer white space are encoded whole. Words that occur
+    again stay known; those not met for some time are forgotten.
     """
-    import numpy as np
-
-    encode = _encoder(*tokenizer)
-    words = _WORDS.setdefault(hash(tokenizer), {})
-    last = np.array([end], "<u4").tobytes()
 
-    def packed(texts: list[str]) -> list[bytes]:
-        return [np.array(ids, "<u4").tobytes() for ids in encode(texts)]
-
-    def ids(texts: list[str]) -> list[bytes]:
-        if len(words) > _KEPT:
-            words.clear()
+    def __init__(self, content: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core has a task of its own already
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_str(content)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._mark = self._tokenizer.token_to_id(_MARK)
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._signs: dict[str, bytes] = {}
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _together(self, words: list[str]) -> list[bytes]:
+        """The ids of words that don't hold the mark, found in few calls."""
+        groups = [words[i:i + _TOGETHER] for i in range(0, len(words), _TOGETHER)]
+        out = []
+        for group, ids in zip(groups, self._whole([_MARK.join(group) for group in groups])):
+            marks = np.flatnonzero(np.frombuffer(ids, "<u4") == self._mark) * 4
+            starts, ends = [0, *(marks + 4).tolist()], [*marks.tolist(), len(ids)]
+            if len(starts) != len(group):
+                raise ValueError(f"this tokenizer does not keep {_MARK} apart")
+            out += [ids[a:b] for a, b in zip(starts, ends)]
+        return out
+
+    def _learn(self, words: set[str]) -> None:
+        """Make the ids of ``words`` known; signs after a word are tokens of their own."""
+        new = words - self._recent.keys()
+        ended = {word: core for word in new
+                 if (core := word.rstrip(_SIGNS)) != word and core[-1:].isalpha()}
+        if ended:
+            self._learn(set(ended.values()))
+            for word, core in ended.items():
+                signs = word[len(core):]
+                if signs not in self._signs:
+                    self._signs[signs] = self._whole([signs])[0]
+                self._recent[word] = self._recent[core] + self._signs[signs]
+            new -= ended.keys()
+        again = new & self._older.keys()
+        self._recent.update((word, self._older[word]) for word in again)
+        plain, marked = [], []
+        for word in new - again:
+            (plain if self._mark is not None and "<|" not in word else marked).append(word)
+        self._recent.update(zip(plain, self._together([" " + word for word in plain])))
+        self._recent.update(zip(marked, self._whole([" " + word for word in marked])))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        if len(self._recent) > _KEPT:
+            self._older, self._recent = self._recent, {}
+            self._signs.clear()
         whole = [i for i, t in enumerate(texts)
                  if "  " in t or any(space in t for space in _OTHER_SPACE)]
-        out = dict(zip(whole, packed([texts[i] for i in whole])))
+        out = dict(zip(whole, self._whole([texts[i] for i in whole])))
         split = {i: t.split(" ") for i, t in enumerate(texts) if i not in out}
-        first = packed([parts[0] for parts in split.values()])
-        new = list(set().union(*(parts[1:] for parts in split.values())) - words.keys())
-        words.update(zip(new, packed([" " + word for word in new])))
+        first = self._whole([parts[0] for parts in split.values()])
+        self._learn(set().union(*(parts[1:] for parts in split.values())))
         for (i, parts), start in zip(split.items(), first):
-            out[i] = start + b"".join(map(words.__getitem__, parts[1:]))
-        return [out[i] + last for i in range(len(texts))]
+            out[i] = start + b"".join(map(self._recent.__getitem__, parts[1:]))
+        return [out[i] for i in range(len(texts))]
+
+
+#: Kept by tokenizer, so that the tasks that a worker runs one after another share them.
+_ENCODERS: dict[int, Encode] = {}
+
 
-    return ids
+def id_bytes(tokenizer: tuple[str, str], *, end: int) -> Encode:
+    """A function from texts to their ids, as little-endian unsigned 32-bit numbers.
+
+    The ids are those that the tokenizer gives for the whole text, without added
+    special tokens, followed by ``end``.
+    """
+    kind, content = tokenizer
+    key = hash(tokenizer)
+    if key not in _ENCODERS:
+        _ENCODERS[key] = (_rank_encoder if kind == "tiktoken" else _WordEncoder)(content)
+    encode, last = _ENCODERS[key], np.array([end], "<u4").tobytes()
+    return lambda texts: [ids + last for ids in encode(texts)]

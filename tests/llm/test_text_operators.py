@@ -306,3 +306,28 @@ def test_toxic_sentences_are_learnt_from_document_labels(spark, nothing):
     assert "rotten" in rows[200][1].encode()[found.start:found.start + found.length].decode()
     assert got[1000].score == 0 and math.isfinite(model.bias)
     assert toxicity.score_toxicity(nothing, toxicity.fit([], [])).count() == 0
+
+
+def test_results_do_not_depend_on_the_number_of_cores(spark, tmp_path, monkeypatch):
+    """Executors come and go between the reads of one job, and with them Spark's default parallelism."""
+    path = str(tmp_path / "docs")
+    rows = [(i, f"{_text(i % 40, 30)}\npassage {i % 40} under the mit license") for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(7).write.parquet(path)
+    docs, cores = spark.read.parquet(path), iter(range(2, 10_000))
+    items = spark.createDataFrame([(1, _text(3, 30))], "item_id long, text string")
+
+    def other_cores(df):
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", str(next(cores) % 3 * 7 + 1))
+        return cut(df)
+
+    cut = simhash.cut_lineage
+    for module in (simhash, decontamination, line_dedup, licence_scan):
+        monkeypatch.setattr(module, "cut_lineage", other_cores)
+    try:
+        assert simhash.one_of_each_group(docs).count() == 40
+        assert {r.doc_id % 40 for r in decontamination.contaminated_passages(
+            docs, items).collect()} == {3}
+        assert line_dedup.drop_repeated_lines(docs).count() == 40
+        assert licence_scan.scan_licences(docs).where("labels = 'mit'").count() == 400
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
