@@ -35,23 +35,37 @@ def json_object(text: Column, schema: T.StructType) -> Column:
 def _whole_object(text: Column) -> Column:
     """``text`` if it is one complete JSON object, else NULL.
 
-    The parsers stop at the end of the first value. Inside a larger object, what
-    follows that value or is missing from it makes the larger one unreadable.
+    The parsers stop at the end of the first value. Inside a larger object, what follows
+    that value or is missing from it adds keys or makes the larger one unreadable. The
+    second key is a hash of the text, which the text can't foresee.
     """
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"'), F.xxhash64(text).cast("string"),
+                       F.lit('":1}'))
     return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-                  & (F.get_json_object(wrapped, "$.end") == "1"), text)
+                  & (F.size(F.json_object_keys(wrapped)) == 2), text)
 
 
-def visit_fields(value: Column) -> Column:
-    """The four visit fields of a UTF-8 JSON value as text, in one parse.
+def _literal(text: Column, field: str, value: Column) -> Column:
+    """A field's number with the digits that stand in the text, where parsing rewrote them."""
+    written = F.regexp_extract_all(text, F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike(r"^-?[0-9]+\.[0-9]|[eE]|^-?0$"), F.coalesce(
+        F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
 
-    A generator of four columns (``visitDate``, ``country``, ``lastAction``,
-    ``duration``): strings give their content, numbers their literal text,
-    JSON null or a missing field NULL; a value that is not a JSON object
-    gives four NULLs.
+
+def with_visit_fields(records: DataFrame, *names: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The four fields of a UTF-8 JSON ``value`` as text, called ``names``, beside ``keep``.
+
+    Strings give their content, numbers their literal digits, JSON null or a missing
+    field NULL; a value that is not one complete JSON object gives four NULLs. Each
+    value is parsed once, by a generator, so filters on the fields cannot be pushed
+    below the parse and evaluate it a second time.
     """
-    return F.json_tuple(_whole_object(value.cast("string")), *VISIT_FIELDS)
+    text = F.col("value").cast("string")
+    parsed = records.select(*keep, text.alias("_text"),
+                            F.json_tuple(_whole_object(text), *VISIT_FIELDS).alias(*names))
+    return parsed.select(*keep, *(_literal(F.col("_text"), field, F.col(name)).alias(name)
+                                  for field, name in zip(VISIT_FIELDS, names)))
 
 
 def json_fields(text: Column, *fields: str) -> Column:
@@ -59,6 +73,11 @@ def json_fields(text: Column, *fields: str) -> Column:
     return F.json_tuple(_whole_object(text), *fields)
 
 
+def object_field(text: Column, field: str, value: Column) -> Column:
+    """``value`` of a parsed ``field``, NULL if the text has a string there that holds JSON."""
+    return F.when(text.rlike(rf'"{field}"\s*:\s*\{{'), value)
+
+
 def wrap_string_envelope(payload: Column) -> Column:
     """Wrap a JSON text as ``{"schema": {"type": "string", "optional": false}, "payload": text}``."""
     return F.to_json(F.struct(

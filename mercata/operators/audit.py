@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.functions.dates import leading_iso_date
-from mercata.functions.messages import (envelope_payload, json_fields, keyed_json,
+from mercata.functions.messages import (envelope_payload, json_fields, keyed_json, object_field,
                                         wrap_string_envelope)
 
 def insert_envelopes(changes: DataFrame) -> DataFrame:
@@ -32,8 +32,10 @@ def _decode_documents(df: DataFrame, doc_json, *keep: str) -> DataFrame:
     ``details`` object once more, each by a generator, so later filters on
     the fields never evaluate a parse again.
     """
-    top = df.select(*keep, json_fields(doc_json, "type", "created_at", "details")
-                    .alias("type", "created_at", "_details"))
+    top = df.select(*keep, doc_json.alias("_document")).select(
+        *keep, "_document", json_fields(F.col("_document"), "type", "created_at", "details")
+        .alias("type", "created_at", "_details"))
+    top = top.withColumn("_details", object_field(F.col("_document"), "details", F.col("_details")))
     return top.select(*keep, "type", "created_at",
                       json_fields(F.col("_details"), "type", "name", "action", "userId",
                                   "productId")

@@ -12,20 +12,15 @@ from pyspark.sql import functions as F
 
 from mercata.functions.text import decimal_number
 from mercata.functions.dates import floor_epoch_millis
-from mercata.functions.messages import delimited_line, visit_fields
+from mercata.functions.messages import delimited_line, with_visit_fields
 
 CART_ACTION = "SHOPPING_CART"
 PAYMENT_ACTION = "PAYMENT_PAGE"
 
 
 def decode(records: DataFrame, *keep: str) -> DataFrame:
-    """The four visit fields as text; a value that is not a JSON object gives NULLs.
-
-    Each value is parsed once, by a generator, so filters on the fields
-    cannot be pushed below the parse and evaluate it a second time.
-    """
-    return records.select(*keep, visit_fields(F.col("value")).alias(
-        "visit_date", "country", "last_action", "duration"))
+    """The four visit fields as text; a value that is not a JSON object gives NULLs."""
+    return with_visit_fields(records, "visit_date", "country", "last_action", "duration", keep=keep)
 
 
 #: Milliseconds from the epoch that still fit a timestamp's microseconds.
@@ -43,6 +38,44 @@ def duration_number() -> Column:
     return decimal_number(F.col("duration"))
 
 
+#: Epoch milliseconds of the year 10000, from which on a visit counts as unreadable.
+YEAR_10000 = 253_402_300_800_000
+
+
+def readable_millis() -> Column:
+    """``visit_date`` as epoch milliseconds if it is made of digits and before the year 10000."""
+    millis = F.when(F.col("visit_date").rlike(r"\A[0-9]+\z"), F.col("visit_date").try_cast("bigint"))
+    return F.when(millis < YEAR_10000, millis)
+
+
+def marked_late(records: DataFrame, latest: DataFrame, window_ms: int = 5_000,
+                delay_ms: int = 5_000, block: int = 100_000) -> DataFrame:
+    """Records with ``window_ms`` start of their window, and whether they are ``late``.
+
+    ``records`` has ``topic``, ``partition``, ``offset`` and the event time ``ms``. A record
+    is late if its window ended ``delay_ms`` or more before the highest event time of a
+    lower offset in its partition. ``latest`` (``topic``, ``partition``, ``ms``) holds the
+    highest ones before these records.
+
+    The running highest time is taken within blocks of offsets first and then over the
+    blocks, so a busy partition is spread over many tasks.
+    """
+    keys = ["topic", "partition"]
+    records = records.withColumn("_block", F.floor(F.col("offset") / block))
+    blocks = records.groupBy(*keys, "_block").agg(F.max("ms").alias("_high"))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (blocks.join(latest.withColumnRenamed("ms", "_latest"), keys, "left")
+              .select(*keys, "_block", F.greatest(F.max("_high").over(earlier), "_latest")
+                      .alias("_before")))
+    lower = (Window.partitionBy(*keys, "_block").orderBy("offset")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    start = F.col("ms") - F.pmod("ms", F.lit(window_ms))
+    highest = F.greatest(F.max("ms").over(lower), "_before")
+    return (records.join(blocks, [*keys, "_block"])
+            .withColumn("late", F.coalesce(start + window_ms + delay_ms <= highest, F.lit(False)))
+            .withColumn("window_ms", start).drop("_block", "_before"))
+
+
 def cart_lines(visits: DataFrame) -> DataFrame:
     """Cart visits as one comma-separated line each, NULL fields printed as ``null``."""
     return (visits.where(F.col("last_action") == F.lit(CART_ACTION))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mercata.operators import visits as ops
 from mercata.sources.tables import read_table, stream_table
 from mercata.sources.topics import DirectoryTopics
+from mercata.streaming import visit_tables
 from mercata.streaming import visits as streams
 from mercata.workspace import run_dir
 
@@ -67,6 +68,24 @@ def visit_country_action_counts(spark: SparkSession, data_dir: str) -> DataFrame
                                     schema=streams.COUNT_TABLE_SCHEMA)
 
 
+def visit_table_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The topic loaded into a table of visits, each once; the second run finds nothing new."""
+    root = path or run_dir(spark, "visit-table")
+    for _ in range(2):
+        streams.run_to_end(visit_tables.load_visits(stream_table(spark, data_dir, TABLE), root,
+                                                    f"{root}/checkpoint"))
+    return visit_tables.read_visits(spark, root)
+
+
+def visit_late_totals(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Visits and durations per five-second window and last action, on time and late."""
+    root = path or run_dir(spark, "visit-late-totals")
+    for _ in range(2):
+        streams.run_to_end(visit_tables.total_with_late(stream_table(spark, data_dir, TABLE), root,
+                                                        f"{root}/checkpoint"))
+    return visit_tables.read_late_totals(spark, root)
+
+
 # Expected-result SQL (DuckDB dialect, over views named after the raw tables) that
 # states what the jobs above return; tests compare each job with its SQL.
 
@@ -106,3 +125,26 @@ SELECT to_timestamp(CAST(floor(ms / 3600000) AS BIGINT) * 3600) AS window_start,
        last_action, count(*) AS visits, sum(d) AS total_duration
 FROM timed WHERE ms IS NOT NULL GROUP BY 1, 2, 3
 """
+
+_READABLE = "regexp_full_match(visit_date, '[0-9]+') AND ms < 253402300800000"
+
+VISIT_TABLE_LOAD_SQL = DECODED_VISITS_SQL.replace(
+    "FROM visit_messages", "FROM (SELECT DISTINCT value FROM visit_messages)") + f"""
+SELECT epoch_ms(ms) AS visit_time, country, last_action, d AS duration FROM timed WHERE {_READABLE}
+"""
+
+VISIT_LATE_TOTALS_SQL = DECODED_VISITS_SQL.replace(
+    "SELECT try(decode(value)) AS t", 'SELECT topic, "partition", "offset", try(decode(value)) AS t'
+).replace("END AS j FROM raw", 'END AS j, topic, "partition", "offset" FROM raw').replace(
+    "AS duration\n", 'AS duration, topic, "partition", "offset"\n') + f""",
+marked AS (
+  SELECT last_action, d, ms - ms % 5000 AS start,
+         coalesce(ms - ms % 5000 + 10000 <= max(ms) OVER (
+           PARTITION BY topic, "partition" ORDER BY "offset"
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS late
+  FROM timed WHERE {_READABLE})
+SELECT epoch_ms(start) AS window_start, last_action, count(*) FILTER (NOT late) AS visits,
+       sum(d) FILTER (NOT late) AS total_duration, count(*) FILTER (late) AS late_visits,
+       sum(d) FILTER (late) AS late_duration
+FROM marked GROUP BY 1, 2
+"""
