@@ -39,10 +39,10 @@ def _whole_object(text: Column) -> Column:
     that value or is missing from it adds keys or makes the larger one unreadable. The
     second key is a hash of the text, which the text can't foresee.
     """
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"'), F.xxhash64(text).cast("string"),
-                       F.lit('":1}'))
+    number = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"'), number, F.lit('":1}'))
     return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-                  & (F.size(F.json_object_keys(wrapped)) == 2), text)
+                  & (F.json_object_keys(wrapped) == F.array(F.lit("v"), number)), text)
 
 
 def _literal(text: Column, field: str, value: Column) -> Column:

@@ -7,6 +7,8 @@ import socket
 from pyspark.sql import DataFrame, SparkSession
 
 from mercata.operators import logs as ops
+from mercata.operators.log_events import assemble_events, read_lines
+from mercata.sources.files import write_parquet
 from mercata.sources.tables import read_table, stream_table
 from mercata.streaming import logs as streams
 from mercata.streaming.visits import run_to_end
@@ -58,6 +60,12 @@ def log_collection(spark: SparkSession, data_dir: str, host: str | None = None)
     return streams.read_collected(spark, f"{root}/store")
 
 
+def log_events(spark: SparkSession, folder: str, staging: str) -> DataFrame:
+    """The events of all text files under ``folder``; their lines are first kept in ``staging``."""
+    write_parquet(read_lines(spark, folder), staging)
+    return assemble_events(spark.read.parquet(staging))
+
+
 # Expected-result SQL (DuckDB dialect, over views named after the raw tables) that
 # states what the jobs above return; tests compare each job with its SQL.
 

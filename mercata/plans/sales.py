@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercata.operators import client_names
 from mercata.operators import sales as ops
-from mercata.sources import catalog
-from mercata.sources.tables import read_table
+from mercata.operators import sales_history as history
+from mercata.sources import catalog, files
+from mercata.sources.tables import read_if_exists, read_table
 from mercata.workspace import run_dir, unique_name
 
 
@@ -166,6 +168,60 @@ def vip_lookup_load(spark: SparkSession, data_dir: str, table: str = "vip_client
                                      run_dir(spark, "vip-lookup"))
 
 
+def sales_clean_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load the sales lines cleaned into ``path/sales``, one directory per year, and read them.
+
+    Lines under a wrong year or without order date go to ``path/rejects`` with all their
+    columns. Loading again replaces every year by the same rows.
+    """
+    root, sales = path or run_dir(spark, "clean-sales"), _sales(spark, data_dir)
+    lines = client_names.distinct_lines(sales)
+    good = client_names.with_listed_names(lines.where(client_names.in_its_year()),
+                                          _clients(spark, data_dir))
+    files.append_partitioned(good, f"{root}/sales", "yr", mode="overwrite")
+    files.append_partitioned(lines.where(~client_names.in_its_year()), f"{root}/rejects", "yr",
+                             mode="overwrite")
+    table = read_if_exists(spark, f"{root}/sales", sales.schema)
+    return (good if table is None else table).select(
+        "rowid", "orderid", "orderdate", "companyname", "productkey", "saleamount", "yr")
+
+
+def sales_client_matches(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Sales of each listed client over all similar spellings; those are kept in ``path``."""
+    sales, path = _sales(spark, data_dir), path or run_dir(spark, "client-spellings")
+    spellings = client_names.client_spellings(sales, _clients(spark, data_dir))
+    files.write_parquet(spellings, path)
+    return client_names.client_match_totals(sales, spark.read.parquet(path))
+
+
+def refresh_cube(sales: DataFrame, yr: int, path: str) -> DataFrame:
+    """Put one year's sales into the stored cube, in place of the year's former share.
+
+    Only that year's lines are read, and what earlier years have stored.
+    """
+    spark = sales.sparkSession
+    shares = history.cube_shares(sales.where(F.col("yr") == yr)).withColumn("yr", F.lit(yr))
+    files.append_partitioned(shares, f"{path}/shares", "yr", mode="overwrite")
+    stored = read_if_exists(spark, f"{path}/shares", shares.schema)
+    files.write_parquet(history.cube_of_shares(shares if stored is None else stored),
+                        f"{path}/cube", mode="overwrite")
+    return spark.read.parquet(f"{path}/cube")
+
+
+def sales_cube_refresh(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The stored sales cube after each year's sales have arrived, one year after another."""
+    sales, path = _sales(spark, data_dir), path or run_dir(spark, "sales-cube")
+    years = sorted(row.yr for row in sales.select("yr").distinct().collect())
+    cube = history.cube_of_shares(history.cube_shares(sales.limit(0)))
+    for yr in years:
+        cube = refresh_cube(sales, yr, path)
+    return cube
+
+
+def sales_company_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.company_retention(_sales(spark, data_dir))
+
+
 # Expected-result SQL (DuckDB dialect, over views named after the raw tables) that
 # states what the jobs above return; tests compare each job with its SQL.
 
@@ -349,3 +405,52 @@ SELECT yr, count(*) AS rows FROM sales_all_years GROUP BY yr
 VIP_LOOKUP_LOAD_SQL = """
 SELECT name FROM vip_names
 """
+
+_STRIPPED = "regexp_replace(lower({}), '[^a-z0-9]', '', 'g')"
+
+SALES_CLEAN_LOAD_SQL = f"""
+WITH listed AS (
+  SELECT {_STRIPPED.format("name")} AS key, min(name) AS name FROM company_listing
+  GROUP BY 1 HAVING count(DISTINCT name) = 1 AND key <> ''),
+lines AS (SELECT DISTINCT * FROM sales_all_years WHERE {_REAL_LINES})
+SELECT rowid, orderid, orderdate, coalesce(listed.name, companyname) AS companyname, productkey,
+       saleamount, yr
+FROM lines LEFT JOIN listed ON key = {_STRIPPED.format("companyname")}
+WHERE year(orderdate) = yr
+"""
+
+SALES_CLIENT_MATCHES_SQL = f"""
+WITH lines AS (SELECT * FROM sales_all_years WHERE {_REAL_LINES}),
+pieces AS (
+  SELECT name, key, list_distinct([key[i:i + 2] FOR i IN range(1, length(key) - 1)]) AS pieces
+  FROM (SELECT name, {_STRIPPED.format("name")} AS key FROM (
+          SELECT companyname AS name FROM lines UNION SELECT name FROM company_listing))
+  WHERE length(key) >= 3),
+pairs AS (
+  SELECT a.name AS companyname, b.name AS client,
+         len(list_intersect(a.pieces, b.pieces)) AS shared,
+         shared / (len(a.pieces) + len(b.pieces) - shared) AS similarity
+  FROM pieces a JOIN pieces b ON list_has_any(a.pieces, b.pieces)
+  WHERE a.name IN (SELECT companyname FROM lines) AND b.name IN (SELECT name FROM company_listing)),
+best AS (
+  SELECT companyname, client FROM pairs WHERE similarity >= 0.7
+  QUALIFY row_number() OVER (PARTITION BY companyname
+                             ORDER BY similarity DESC, client <> companyname, client) = 1)
+SELECT client, count(DISTINCT companyname) AS spellings, count(DISTINCT orderid) AS order_count,
+       sum(saleamount) AS total_sales
+FROM lines JOIN best USING (companyname) GROUP BY client
+"""
+
+SALES_COMPANY_RETENTION_SQL = f"""
+WITH quarters AS (
+  SELECT trim(lower(companyname)) AS company, date_trunc('quarter', orderdate) AS quarter,
+         sum(saleamount) AS amount
+  FROM sales_all_years WHERE {_REAL_LINES} AND orderdate IS NOT NULL AND companyname IS NOT NULL
+  GROUP BY 1, 2),
+cohorts AS (SELECT *, min(quarter) OVER (PARTITION BY company) AS cohort FROM quarters),
+sizes AS (SELECT cohort, count(DISTINCT company) AS size FROM cohorts GROUP BY 1)
+SELECT CAST(cohort AS DATE) AS cohort,
+       CAST(date_diff('quarter', cohort, quarter) AS INTEGER) AS quarters_later,
+       count(*) AS companies, count(*) / any_value(size) AS share, sum(amount) AS total_sales
+FROM cohorts JOIN sizes USING (cohort) GROUP BY 1, 2
+"""

@@ -126,6 +126,42 @@ def window_totals(records: DataFrame, path: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
+#: Rows of a table of abandoned carts, as written by :func:`abandoned_carts`.
+CART_TABLE_SCHEMA = T.StructType([
+    T.StructField("visitor_id", T.LongType()),
+    T.StructField("session_start", T.TimestampType()),
+    T.StructField("session_end", T.TimestampType()),
+    T.StructField("last_cart", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
+def abandoned_carts(visits: DataFrame, path: str, checkpoint: str, gap: str = "30 minutes",
+                    watermark: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
+    """Find visitors who left with something in the cart, as soon as their session is over.
+
+    ``visits`` has ``visitor_id``, ``visit_time`` and ``last_action``, whose case doesn't
+    matter. A session is a run of one visitor's visits, each less than ``gap`` after the
+    one before. It is written if no payment page follows its last cart visit, once the
+    watermark shows that no visit can lengthen it any more. Only open sessions are kept in
+    the state. Visits without visitor or time drop out; repeated ones change nothing.
+    """
+    action = F.upper("last_action")
+    within = f"{gap} -1 microseconds"  # a session window also takes a visit at its very end
+    sessions = (visits.where("visitor_id is not null and visit_time is not null")
+                .withWatermark("visit_time", watermark)
+                .groupBy("visitor_id", F.session_window("visit_time", within).alias("session"))
+                .agg(F.max("visit_time").alias("session_end"),
+                     F.max(F.when(action == ops.CART_ACTION, F.col("visit_time"))).alias("last_cart"),
+                     F.max(F.when(action == ops.PAYMENT_ACTION, F.col("visit_time"))).alias("paid"))
+                .where("last_cart is not null and (paid is null or paid < last_cart)")
+                .select("visitor_id", F.col("session.start").alias("session_start"), "session_end",
+                        "last_cart"))
+    writer = (sessions.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(batch_table_writer(path)))
+    return _trigger(writer, trigger).start()
+
+
 def event_time() -> Column:
     """Event time of a decoded visit: ``visit_date`` read as epoch milliseconds."""
     return F.timestamp_millis(ops.event_millis())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import csv
 import io
 
@@ -84,8 +85,16 @@ def test_job_landing_keeps_status_values_and_prunes(spark, sf001, tmp_path):
     jobs.land_by_status(extract, root)
     back = jobs.read_by_status(spark, root)
     assert compare(back.select(*extract.columns).collect(), extract.collect()) is None
-    plan = formatted_plan(back.where(F.col("status") == "OPEN"))
-    assert "PartitionFilters: [isnotnull(status" in plan and "= OPEN)]" in plan
+    open_ads = back.where(F.col("status") == "OPEN")
+    assert "PartitionFilters: []" not in formatted_plan(open_ads)
+    read = {r[0] for r in open_ads.select(F.input_file_name()).distinct().collect()}
+    assert read and all("/status=OPEN/" in path for path in read)
+    # Only the one folder is opened: a broken file in another one does no harm.
+    other = next(p for p in glob.glob(f"{root}/**/status=DRAFT/**/*.parquet", recursive=True))
+    with open(other, "wb") as file:
+        file.write(b"deliberately broken for this test")
+    assert jobs.read_by_status(spark, root).where("status = 'OPEN'").count() == len(
+        open_ads.collect())
 
 
 def test_stock_landing_reads_back_every_row(spark, sf001):

@@ -18,17 +18,29 @@ from mercata.streaming import logs
 
 def test_only_one_complete_json_object_decodes(spark):
     good = '{"visitDate": "1", "country": "X", "lastAction": "FAQ", "duration": 3}'
-    rows = [(good,), (" " + good,), (good + " trailing",), (good + good,), (good[:-1],), ("[1]",)]
-    got = spark.createDataFrame(rows, "value string").select(
-        "value", messages.visit_fields(F.col("value")).alias("d", "c", "a", "n")).collect()
+    rows = [(good,), (" " + good,), (good + " trailing",), (good + good,), (good[:-1],), ("[1]",),
+            (good + ',"b":2',), (good + ',"end":1}',), (good + "}",), (good + ',"v":{}',)]
+    got = messages.with_visit_fields(spark.createDataFrame(rows, "value string"), "d", "c", "a", "n",
+                                     keep=("value",)).collect()
     assert [r.value for r in got if r.c == "X"] == [good, " " + good]
     assert len(got) == len(rows)
 
 
+def test_numbers_keep_their_digits(spark):
+    texts = ["12.50", "1e3", "-0", "0.10", "484008", "12345678901234567890123", '"7.50"', "null"]
+    rows = [(f'{{"x": {{"duration": 9.90}}, "note": "\\"duration\\": 1.0", "duration": {t}}}',)
+            for t in texts]
+    got = messages.with_visit_fields(spark.createDataFrame(rows, "value string"), "d", "c", "a", "n")
+    assert [r.n for r in got.collect()] == [*texts[:-2], "7.50", None]
+
+
 def test_details_that_are_text_are_no_object(spark):
-    docs = spark.createDataFrame([("insert", '{"type": "A", "details": {"name": "B"}} x')],
-                                 "operation_type string, full_document string")
-    assert audit.decode_inserted_documents(docs).first().name is None
+    docs = spark.createDataFrame(
+        [("insert", '{"type": "A", "details": {"name": "B"}} x'),
+         ("insert", r'{"type": "A", "details": "{\"name\": \"B\"}"}'),
+         ("insert", '{"type": "A", "details": {"name": "C"}}')],
+        "operation_type string, full_document string")
+    assert [r.name for r in audit.decode_inserted_documents(docs).collect()] == [None, None, "C"]
 
 
 def test_numbers_are_written_out_in_decimal(spark):
