@@ -101,12 +101,16 @@ def pack_best_fit(docs: DataFrame, tokenizer_path: str, *, length: int = 2048, e
                 row = b"".join(ids for *_, ids in parts)
                 row += np.full(length - used, pad, "<u4").tobytes()
                 begins = np.append(bounds[:-1], used)
-                positions = steps - np.repeat(begins, np.diff(np.append(begins, length)))
+                positions = steps - np.repeat(begins, np.diff(np.append(begins, length))).astype("i4")
                 out.append((row, bounds.tolist(), positions, [d for d, *_ in parts],
                             [s for _, s, _ in parts]))
             for i in range(0, len(out), 256):
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out[i:i + 256]), kinds)],
-                                      names=names)
+                ids, bounds, places, *rest = zip(*out[i:i + 256])
+                starts = np.arange(0, length * len(ids) + 1, length, dtype="int32")
+                yield pa.record_batch(
+                    [pa.array(ids, pa.binary()), pa.array(bounds, pa.list_(pa.int32())),
+                     pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(places))),
+                     *(pa.array(c, pa.list_(pa.int64())) for c in rest)], names=names)
 
         held, tokens = [], 0
         for batch in slices(batches, 1 << 20):
@@ -121,8 +125,6 @@ def pack_best_fit(docs: DataFrame, tokenizer_path: str, *, length: int = 2048, e
         yield from block(held)
 
     names = ["ids", "cu_seqlens", "positions", "doc_ids", "starts"]
-    kinds = [pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64()),
-             pa.list_(pa.int64())]
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(pack, "ids binary, cu_seqlens array<int>, positions array<int>, "
                               "doc_ids array<bigint>, starts array<bigint>")

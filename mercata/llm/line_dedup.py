@@ -9,6 +9,7 @@ Linked lines form components, and only one line of each component stays.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ SHINGLE = 5
 #: Bands and the hashes in each: of pairs with similarity 0.8, 99 in 100 share a band.
 BANDS, BAND = 12, 5
 SIMILARITY = 0.8
+#: Lines of a bucket that are all compared with each other.
+DIRECT = 16
 
 _SIZE = BANDS * BAND
 _NONE = np.iinfo("u8").max
@@ -106,6 +109,35 @@ def _buckets(rows: DataFrame) -> DataFrame:
     return rows.select("data").mapInArrow(sign, "bucket bigint, line bigint")
 
 
+def _shared(buckets: DataFrame) -> DataFrame:
+    """The rows (bucket, line), each once, of buckets with several lines.
+
+    They are found in one pass over sorted rows, which looks at neighbours only and so
+    needs no memory for a bucket, however many lines it holds.
+    """
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, line = np.zeros(0, "i8"), np.zeros(0, "i8")
+        crowded = False  # whether the row held back is known to share its bucket
+
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                bucket = np.append(bucket, batch["bucket"].to_numpy())
+                line = np.append(line, batch["line"].to_numpy())
+            if not len(bucket):
+                continue
+            new = np.append(True, (bucket[1:] != bucket[:-1]) | (line[1:] != line[:-1]))
+            bucket, line = bucket[new], line[new]
+            same = bucket[1:] == bucket[:-1]
+            shared = np.append(crowded, same) | np.append(same, False)
+            ready = slice(None) if batch is None else slice(-1)
+            yield pa.record_batch([pa.array(bucket[ready][shared[ready]]),
+                                   pa.array(line[ready][shared[ready]])], names=["bucket", "line"])
+            bucket, line, crowded = bucket[-1:], line[-1:], bool(shared[-1])
+
+    return (buckets.repartition("bucket").sortWithinPartitions("bucket", "line")
+            .mapInArrow(keep, "bucket bigint, line bigint"))
+
+
 def _places(rows: DataFrame) -> DataFrame:
     """(line, doc_id, _row, at) for every line that isn't blank."""
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,22 +193,26 @@ def _similar(pairs: DataFrame, contents: DataFrame) -> DataFrame:
 def line_components(rows: DataFrame) -> DataFrame:
     """(line, component) for the lines in ``data`` that are similar to a different one.
 
-    No bucket of candidates is expanded into all its pairs: one line of each is
-    compared with the others and then leaves. A bucket is done when its lines are in
-    one component or all have been compared. Every round compares up to four times as
-    many lines of a bucket as the round before, so even lines that only look alike are
-    checked completely, in few rounds.
+    All pairs are compared in buckets of up to ``DIRECT`` lines. In larger ones that would
+    be too many, so one line of each is compared with the others and then leaves. Such a
+    bucket is done when its lines are in one component or all have been compared. Every
+    round compares up to 32 times as many lines of a bucket as the round before, so even
+    lines that only look alike are checked completely, in few rounds.
     """
-    buckets = stored(_buckets(rows), "line-buckets")
-    shared = cut_lineage(buckets.groupBy("bucket").agg(F.min("line").alias("a"),
-                                                       F.max("line").alias("b"))
-                         .where("a < b").select("bucket"))
-    members = cut_lineage(buckets.join(sized(shared), "bucket").distinct())
-    contents = cut_lineage(_contents(rows, cut_lineage(members.select("line").distinct())))
-    links = members.select(F.col("line").alias("a"), F.col("line").alias("b")).limit(0)
-    known = members.select("line", F.col("line").alias("component")).limit(0)
+    members = cut_lineage(_shared(_buckets(rows)))
+    contents = stored(_contents(rows, cut_lineage(members.select("line").distinct())),
+                      "line-contents")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    members = cut_lineage(members.join(sizes, "bucket"))
+    few = members.where(F.col("size") <= DIRECT).select("bucket", "line")
+    pairs = (few.join(few.withColumnRenamed("line", "b"), "bucket").where("line > b")
+             .select(F.col("line").alias("a"), "b").distinct())
+    links = cut_lineage(_similar(pairs, contents))
+    members = members.where(F.col("size") > DIRECT).select("bucket", "line")
     chosen = 1
     while True:
+        known = cut_lineage(connected_components(links).select(F.col("id").alias("line"),
+                                                               "component"))
         members = cut_lineage(members.select("bucket", "line").join(known, "line", "left")
                               .select("bucket", "line",
                                       F.coalesce("component", "line").alias("component")))
@@ -195,11 +231,9 @@ def line_components(rows: DataFrame) -> DataFrame:
                  .select(F.greatest("line", "b").alias("a"), F.least("line", "b").alias("b"))
                  .distinct())
         links = cut_lineage(links.union(_similar(pairs, contents)))
-        known = cut_lineage(connected_components(links).select(F.col("id").alias("line"),
-                                                               "component"))
         members = members.join(hubs.select("bucket", F.col("b").alias("line")),
                                ["bucket", "line"], "left_anti")
-        chosen *= 4
+        chosen *= 32
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
