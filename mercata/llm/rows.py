@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercata.workspace import run_dir
 
@@ -75,16 +76,28 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 8 << 20) -> Itera
             yield batch.slice(start, rows)
 
 
-#: Most rows that are sent to every task.
-BROADCAST_ROWS = 500_000
+#: Most bytes of a table that are sent to every task.
+BROADCAST_BYTES = 32 << 20
+
+
+def _bytes(field: T.StructField) -> Column:
+    """About how many bytes a row's value takes."""
+    column = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(column), F.lit(0)) + 8
+    if isinstance(field.dataType, T.ArrayType):
+        return F.greatest(F.size(column), F.lit(0)) * 8 + 8
+    return F.lit(8)
 
 
 def sized(small: DataFrame) -> DataFrame:
-    """Mark a materialised table of narrow rows for broadcasting if it has few enough.
+    """Mark a materialised table for broadcasting if it is small enough.
 
-    A larger one is joined by a shuffle.
+    Its rows hold numbers, texts and arrays of numbers. A larger one is joined by a shuffle.
     """
-    return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
+    row = sum((_bytes(field) for field in small.schema), F.lit(16))
+    total = small.agg(F.sum(row.cast("long")).alias("bytes")).first()["bytes"] or 0
+    return F.broadcast(small) if total <= BROADCAST_BYTES else small
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
