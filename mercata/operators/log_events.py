@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Where a line stands: its file, the block that it was read in and its number there.
+#: The text of a line, and the path that its folder is named for.
 _LINE_SCHEMA = "value string, path string"
 
 
