@@ -12,10 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercata.operators import audit as ops
+from mercata.operators import document_history as history
 from mercata.sources import files, jdbc
-from mercata.sources.tables import read_table
+from mercata.sources.tables import read_if_exists, read_table
 from mercata.sources.topics import DirectoryTopics, KafkaTopics
 from mercata.workspace import run_dir, unique_name
 
@@ -104,6 +106,27 @@ def audit_document_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.current_documents(merge_into(spark, table, changes))
 
 
+def extend_history(spark: SparkSession, table_path: str, changes: DataFrame) -> DataFrame:
+    """Add a batch of changes to the history at ``table_path`` and return all versions.
+
+    The table holds the states of the documents by day. Only states that it lacks are
+    added, so the same changes again write nothing, and changes may arrive late or out of
+    order: versions are told apart when they are read.
+    """
+    schema = T.StructType.fromDDL(history.STATE_SCHEMA)
+    new = history.missing_states(read_if_exists(spark, table_path, schema), history.states(changes))
+    files.append_partitioned(new, table_path, "change_day")
+    return history.versions(spark.read.schema(schema).parquet(table_path))
+
+
+def audit_document_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the audit-log documents after the whole feed, which is applied twice."""
+    table = f"{run_dir(spark, 'audit-history')}/states"
+    changes = _changes(spark, data_dir)
+    extend_history(spark, table, changes)
+    return extend_history(spark, table, changes)
+
+
 def audit_events_by_type(spark: SparkSession, data_dir: str,
                          event_type: str = "ORDER") -> DataFrame:
     current = ops.current_documents(ops.merge_changes(None, _changes(spark, data_dir)))
@@ -219,6 +242,23 @@ AUDIT_DOCUMENT_MERGE_SQL = _CURRENT_DOCUMENTS + """
 SELECT document_id, full_document, cluster_time FROM cur
 """
 
+AUDIT_DOCUMENT_HISTORY_SQL = """
+WITH settled AS (
+  SELECT document_id, cluster_time, operation_type = 'delete' AS gone,
+         CASE WHEN operation_type <> 'delete' THEN full_document END AS full_document
+  FROM audit_changes
+  QUALIFY row_number() OVER (PARTITION BY document_id, cluster_time ORDER BY change_id DESC) = 1),
+compared AS (
+  SELECT *, lag(gone, 1, true) OVER w AS was_gone, lag(full_document) OVER w AS text_before
+  FROM settled WINDOW w AS (PARTITION BY document_id ORDER BY cluster_time)),
+spans AS (
+  SELECT document_id, full_document, gone, cluster_time AS valid_from,
+         lead(cluster_time) OVER (PARTITION BY document_id ORDER BY cluster_time) AS valid_to
+  FROM compared
+  WHERE gone <> was_gone OR (NOT gone AND full_document IS DISTINCT FROM text_before))
+SELECT document_id, full_document, valid_from, valid_to FROM spans WHERE NOT gone
+"""
+
 AUDIT_EVENTS_BY_TYPE_SQL = _CURRENT_DOCUMENTS + """
 , docs AS (
   SELECT document_id,
