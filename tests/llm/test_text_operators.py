@@ -321,7 +321,7 @@ def test_results_do_not_depend_on_the_number_of_cores(spark, tmp_path, monkeypat
         return cut(df)
 
     cut = simhash.cut_lineage
-    for module in (simhash, decontamination, line_dedup, licence_scan):
+    for module in (simhash, decontamination, line_dedup):
         monkeypatch.setattr(module, "cut_lineage", other_cores)
     try:
         assert simhash.one_of_each_group(docs).count() == 40
