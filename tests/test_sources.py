@@ -43,6 +43,13 @@ def test_partitioned_jdbc_scan_does_not_depend_on_the_range_count(spark, sf001):
     assert jdbc.key_bounds(spark, db, "ads", ID, where=ID + " < -1") is None
 
 
+def test_wider_key_spans_are_read_in_more_ranges():
+    most = jdbc.KEYS_PER_RANGE
+    assert jdbc.range_count((7, 7)) == jdbc.range_count((1, 2 * most)) == 2
+    assert jdbc.range_count((1, 2 * most + 1)) == 3
+    assert jdbc.range_count((-5 * most, 5 * most - 1)) == 10
+
+
 def test_audit_summary_goes_to_a_new_database_table_once(spark, sf001, tmp_path):
     db = _derby()
     changes = spark.read.parquet(f"{sf001}/audit_changes.parquet")
