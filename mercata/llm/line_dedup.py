@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.llm.components import connected_components
-from mercata.llm.rows import ROW, sized, slices, stored, utf8, whole_rows, with_rows
+from mercata.llm.rows import (ROW, free_shuffles, sized, slices, stored, utf8, whole_rows,
+                              with_rows)
 from mercata.workspace import cut_lineage
 
 #: Bytes of a shingle.
@@ -26,7 +27,7 @@ SHINGLE = 5
 BANDS, BAND = 12, 5
 SIMILARITY = 0.8
 #: Lines of a bucket that are all compared with each other.
-DIRECT = 16
+DIRECT = 4
 
 _SIZE = BANDS * BAND
 _NONE = np.iinfo("u8").max
@@ -196,12 +197,15 @@ def line_components(rows: DataFrame) -> DataFrame:
     All pairs are compared in buckets of up to ``DIRECT`` lines. In larger ones that would
     be too many, so one line of each is compared with the others and then leaves. Such a
     bucket is done when its lines are in one component or all have been compared. Every
-    round compares up to 32 times as many lines of a bucket as the round before, so even
+    round compares up to 8 times as many lines of a bucket as the round before, so even
     lines that only look alike are checked completely, in few rounds.
     """
+    spark = rows.sparkSession
     members = cut_lineage(_shared(_buckets(rows)))
+    free_shuffles(spark)
     contents = stored(_contents(rows, cut_lineage(members.select("line").distinct())),
                       "line-contents")
+    free_shuffles(spark)
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
     members = cut_lineage(members.join(sizes, "bucket"))
     few = members.where(F.col("size") <= DIRECT).select("bucket", "line")
@@ -211,6 +215,7 @@ def line_components(rows: DataFrame) -> DataFrame:
     members = members.where(F.col("size") > DIRECT).select("bucket", "line")
     chosen = 1
     while True:
+        free_shuffles(spark)
         known = cut_lineage(connected_components(links).select(F.col("id").alias("line"),
                                                                "component"))
         members = cut_lineage(members.select("bucket", "line").join(known, "line", "left")
@@ -233,7 +238,7 @@ def line_components(rows: DataFrame) -> DataFrame:
         links = cut_lineage(links.union(_similar(pairs, contents)))
         members = members.join(hubs.select("bucket", F.col("b").alias("line")),
                                ["bucket", "line"], "left_anti")
-        chosen *= 32
+        chosen *= 8
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -253,6 +258,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     rows = with_rows(docs, F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("data"))
     components = line_components(rows)
+    free_shuffles(docs.sparkSession)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW, "at")
     places = _places(rows).select("line", place.alias("place"))
     lines = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -108,3 +109,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files that no table in use needs any more.
+
+    It does so once the garbage collector of its driver finds them unused, and that one
+    has to wait for Python's, which still holds the tables of finished steps. A job that
+    writes much in many steps would fill the executors' disks before that happens.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

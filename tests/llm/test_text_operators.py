@@ -280,6 +280,29 @@ def test_lines_of_ordinary_length_may_differ_in_a_few_characters(spark):
     assert got == {1, 4}
 
 
+def test_similar_lines_are_found_as_by_comparing_all_pairs(spark):
+    # Made-up lines: groups of up to 20 that differ in a few characters.
+    rng = random.Random(5)
+    lines = set()
+    for _ in range(25):
+        base = "x" + "".join(rng.choices("abcdefgh ", k=rng.randint(100, 300))) + "x"
+        for _ in range(rng.choice([1, 2, 3, 20])):
+            places = rng.sample(range(1, len(base) - 1), rng.randint(0, 3))
+            lines.add("".join("z" if i in places else c for i, c in enumerate(base)).encode())
+    lines = sorted(lines)
+    shingles = {line: {line[i:i + 5] for i in range(len(line) - 4)} for line in lines}
+    similar = [(a, b) for a, b in itertools.combinations(lines, 2)
+               if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
+
+    rows = spark.createDataFrame([(line,) for line in lines], "data binary").repartition(3)
+    found = {r.line: r.component for r in line_dedup.line_components(rows).collect()}
+    component = {line: found.get(line_dedup._number(line)) for line in lines}
+    together = [component[a] is not None and component[a] == component[b] for a, b in similar]
+    assert len(similar) > 500 and sum(together) >= 0.9 * len(similar)
+    linked = set(itertools.chain(*similar))
+    assert all(line in linked for line in lines if component[line] is not None)
+
+
 def test_pipeline_keeps_nothing_of_a_copied_document(spark):
     text = "\n\n".join(["Contents", _text(8, 60).replace("\n", " "), "by the river", "- light",
                        _text(9, 60).replace("\n", " "), "Back"])
