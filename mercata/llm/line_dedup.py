@@ -9,7 +9,6 @@ Linked lines form components, and only one line of each component stays.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,10 @@ from mercata.workspace import cut_lineage
 #: Bytes of a shingle.
 SHINGLE = 5
 #: Bands and the hashes in each: of pairs with similarity 0.8, 99 in 100 share a band.
-BANDS, BAND = 12, 5
+#: Lines that only have common shingles of their language in common hardly ever do, so
+#: that the candidates of a line stay few as a corpus grows.
+BANDS, BAND = 20, 7
 SIMILARITY = 0.8
-#: Lines of a bucket that are all compared with each other.
-DIRECT = 4
 
 _SIZE = BANDS * BAND
 _NONE = np.iinfo("u8").max
@@ -50,13 +49,11 @@ def _number(line: bytes) -> int:
 
 
 def _shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all shingles of some lines, and the line that each belongs to."""
+    """All shingles of some lines, each as one number, and the line that each belongs to."""
     raw = np.frombuffer(b"".join(lines), "u1").astype("u8")
-    packed = np.zeros(len(raw) - SHINGLE + 1, "u8")
+    packed = np.zeros(max(0, len(raw) - SHINGLE + 1), "u8")
     for i in range(SHINGLE):
-        packed = packed * np.uint64(0x100000001B3) + raw[i:len(packed) + i]
-    packed *= np.uint64(0xBF58476D1CE4E5B9)
-    packed ^= packed >> np.uint64(32)
+        packed = packed << np.uint64(8) | raw[i:len(packed) + i]
     owner = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
     own = owner[:len(packed)] == owner[SHINGLE - 1:]
     return packed[own], owner[:len(packed)][own]
@@ -69,7 +66,10 @@ def signature_bands(lines: list[bytes]) -> np.ndarray:
     its smallest hash. A place without shingles takes over another one, chosen alike
     for all lines, so that short lines too agree as often as they are similar.
     """
-    hashes, owner = _shingles(lines)
+    shingles, owner = _shingles(lines)
+    hashes = (shingles + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
+    hashes ^= hashes >> np.uint64(32)
     least = np.full(len(lines) * _SIZE, _NONE, "u8")
     np.minimum.at(least, owner * _SIZE + (hashes % np.uint64(_SIZE)).astype("i8"), hashes)
     least = least.reshape(-1, _SIZE)
@@ -110,33 +110,35 @@ def _buckets(rows: DataFrame) -> DataFrame:
     return rows.select("data").mapInArrow(sign, "bucket bigint, line bigint")
 
 
-def _shared(buckets: DataFrame) -> DataFrame:
-    """The rows (bucket, line), each once, of buckets with several lines.
+def _candidates(buckets: DataFrame) -> DataFrame:
+    """(bucket, line, first) for every line of a bucket but one, which is its ``first``.
 
-    They are found in one pass over sorted rows, which looks at neighbours only and so
-    needs no memory for a bucket, however many lines it holds.
+    They are found in one pass over sorted rows, which needs no memory for a bucket,
+    however many lines it holds. Where a bucket goes on in the next batch, a line may
+    come twice.
     """
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, line = np.zeros(0, "i8"), np.zeros(0, "i8")
-        crowded = False  # whether the row held back is known to share its bucket
-
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                bucket = np.append(bucket, batch["bucket"].to_numpy())
-                line = np.append(line, batch["line"].to_numpy())
-            if not len(bucket):
+    def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None  # the bucket that the batch before ended with, and its first line
+        for batch in batches:
+            if not batch.num_rows:
                 continue
+            bucket, line = batch["bucket"].to_numpy(), batch["line"].to_numpy()
+            order = np.lexsort((line, bucket))
+            bucket, line = bucket[order], line[order]
+            starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+            first = line[starts]
+            if last and last[0] == bucket[0]:
+                first[0] = last[1]
+            last = bucket[-1], first[-1]
+            first = np.repeat(first, np.diff(np.append(starts, len(bucket))))
             new = np.append(True, (bucket[1:] != bucket[:-1]) | (line[1:] != line[:-1]))
-            bucket, line = bucket[new], line[new]
-            same = bucket[1:] == bucket[:-1]
-            shared = np.append(crowded, same) | np.append(same, False)
-            ready = slice(None) if batch is None else slice(-1)
-            yield pa.record_batch([pa.array(bucket[ready][shared[ready]]),
-                                   pa.array(line[ready][shared[ready]])], names=["bucket", "line"])
-            bucket, line, crowded = bucket[-1:], line[-1:], bool(shared[-1])
+            new &= line != first
+            yield pa.record_batch([pa.array(c[new]) for c in (bucket, line, first)],
+                                  names=["bucket", "line", "first"])
 
-    return (buckets.repartition("bucket").sortWithinPartitions("bucket", "line")
-            .mapInArrow(keep, "bucket bigint, line bigint"))
+    # One number to sort by is much faster than two.
+    return (buckets.repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(follow, "bucket bigint, line bigint, first bigint"))
 
 
 def _places(rows: DataFrame) -> DataFrame:
@@ -168,22 +170,29 @@ def _contents(rows: DataFrame, wanted: DataFrame) -> DataFrame:
             .groupBy("line").agg(F.min("content").alias("content")))
 
 
+def are_similar(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """Whether the shingle sets of each two lines are similar enough."""
+    def sets(lines: list[bytes]) -> np.ndarray:
+        shingles, owner = _shingles(lines)
+        members = np.sort(owner.astype("u8") << np.uint64(8 * SHINGLE) | shingles)
+        return members[np.append(True, members[1:] != members[:-1])]
+
+    def sizes(members: np.ndarray) -> np.ndarray:
+        return np.bincount((members >> np.uint64(8 * SHINGLE)).astype("i8"), minlength=len(left))
+
+    one, other = sets(left), sets(right)
+    every = np.sort(np.append(one, other))
+    both = sizes(every[1:][every[1:] == every[:-1]])
+    return both >= SIMILARITY * (sizes(one) + sizes(other) - both)
+
+
 def _similar(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of lines whose shingle sets are similar enough."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def shingles(text: bytes) -> set[bytes]:
-            return {text[i:i + SHINGLE] for i in range(len(text) - SHINGLE + 1)}
-
         for batch in slices(batches, 1 << 20):
-            good, last, known = [], None, set()
-            for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist()):
-                if right != last:
-                    last, known = right, shingles(right)
-                own = shingles(left)
-                both = len(own & known)
-                good.append(both >= SIMILARITY * (len(own) + len(known) - both))
+            good = are_similar(batch["left"].to_pylist(), batch["right"].to_pylist())
             yield pa.record_batch([batch["a"], batch["b"]], names=["a", "b"]).filter(
-                pa.array(good, pa.bool_()))
+                pa.array(good))
 
     left, right = (contents.select(F.col("line").alias(line), F.col("content").alias(side))
                    for line, side in (("a", "left"), ("b", "right")))
@@ -194,33 +203,29 @@ def _similar(pairs: DataFrame, contents: DataFrame) -> DataFrame:
 def line_components(rows: DataFrame) -> DataFrame:
     """(line, component) for the lines in ``data`` that are similar to a different one.
 
-    All pairs are compared in buckets of up to ``DIRECT`` lines. In larger ones that would
-    be too many, so one line of each is compared with the others and then leaves. Such a
-    bucket is done when its lines are in one component or all have been compared. Every
-    round compares up to 8 times as many lines of a bucket as the round before, so even
-    lines that only look alike are checked completely, in few rounds.
+    To compare all pairs of a bucket would be too many, so one line of each is compared
+    with the others and then leaves. A bucket is done when its lines are in one component
+    or all have been compared. Every round compares up to 32 times as many lines of a
+    bucket as the round before, so even lines that only look alike are checked completely,
+    in few rounds.
     """
     spark = rows.sparkSession
-    members = cut_lineage(_shared(_buckets(rows)))
+    members = cut_lineage(_candidates(_buckets(rows)))
     free_shuffles(spark)
-    contents = stored(_contents(rows, cut_lineage(members.select("line").distinct())),
-                      "line-contents")
+    pairs = cut_lineage(members.select(F.col("line").alias("a"), F.col("first").alias("b"))
+                        .distinct())
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    contents = stored(_contents(rows, cut_lineage(wanted)), "line-contents")
     free_shuffles(spark)
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    members = cut_lineage(members.join(sizes, "bucket"))
-    few = members.where(F.col("size") <= DIRECT).select("bucket", "line")
-    pairs = (few.join(few.withColumnRenamed("line", "b"), "bucket").where("line > b")
-             .select(F.col("line").alias("a"), "b").distinct())
-    links = cut_lineage(_similar(pairs, contents))
-    members = members.where(F.col("size") > DIRECT).select("bucket", "line")
-    chosen = 1
+    links = _similar(pairs, contents)
+    members = members.select("bucket", "line")
+    chosen = 32
     while True:
+        known = cut_lineage(connected_components(cut_lineage(links)).select(
+            F.col("id").alias("line"), "component"))
         free_shuffles(spark)
-        known = cut_lineage(connected_components(links).select(F.col("id").alias("line"),
-                                                               "component"))
-        members = cut_lineage(members.select("bucket", "line").join(known, "line", "left")
-                              .select("bucket", "line",
-                                      F.coalesce("component", "line").alias("component")))
+        members = (members.select("bucket", "line").join(known, "line", "left")
+                   .select("bucket", "line", F.coalesce("component", "line").alias("component")))
         open_ = (members.groupBy("bucket").agg(F.min("component").alias("low"),
                                                F.max("component").alias("high"))
                  .where("low < high").select("bucket"))
@@ -235,10 +240,10 @@ def line_components(rows: DataFrame) -> DataFrame:
         pairs = (members.join(hubs, "bucket").where("component <> other")
                  .select(F.greatest("line", "b").alias("a"), F.least("line", "b").alias("b"))
                  .distinct())
-        links = cut_lineage(links.union(_similar(pairs, contents)))
+        links = known.toDF("a", "b").union(_similar(pairs, contents))
         members = members.join(hubs.select("bucket", F.col("b").alias("line")),
                                ["bucket", "line"], "left_anti")
-        chosen *= 8
+        chosen *= 32
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -303,6 +303,31 @@ def test_similar_lines_are_found_as_by_comparing_all_pairs(spark):
     assert all(line in linked for line in lines if component[line] is not None)
 
 
+def test_lines_of_common_phrases_rarely_share_a_band():
+    # Made-up lines of one small vocabulary, as different as sentences of a language are.
+    rng = random.Random(3)
+    phrases = ["".join(rng.choices("abcdefgh", k=rng.randint(4, 9))) + " " for _ in range(600)]
+    lines = ["".join([*rng.choices(phrases[:6], k=20), *rng.choices(phrases, k=40)]).encode()
+             for _ in range(2000)]
+    assert not line_dedup.are_similar(lines[1:], lines[:-1]).any()
+    bands = collections.Counter(line_dedup.signature_bands(lines).ravel().tolist())
+    assert sum(n * (n - 1) // 2 for n in bands.values()) < 30
+
+
+def test_crowded_buckets_are_compared_completely(spark, monkeypatch):
+    """Lines that share a bucket are found similar whichever of them comes first."""
+    # Made-up lines: forty unlike ones, each with a near copy, all in one bucket.
+    rng = random.Random(4)
+    lines = ["".join(rng.choices("abcdefgh", k=80)) for _ in range(40)]
+    lines = [line.encode() for line in [*lines, *(f"{line}x" for line in lines)]]
+    monkeypatch.setattr(line_dedup, "_buckets", lambda rows: spark.createDataFrame(
+        [(1, line_dedup._number(line)) for line in lines * 2], "bucket long, line long"))
+    rows = spark.createDataFrame([(line,) for line in lines], "data binary")
+    found = {r.line: r.component for r in line_dedup.line_components(rows).collect()}
+    numbers = [line_dedup._number(line) for line in lines]
+    assert [found[n] for n in numbers] == [min(p) for p in zip(numbers[:40], numbers[40:])] * 2
+
+
 def test_pipeline_keeps_nothing_of_a_copied_document(spark):
     text = "\n\n".join(["Contents", _text(8, 60).replace("\n", " "), "by the river", "- light",
                        _text(9, 60).replace("\n", " "), "Back"])
