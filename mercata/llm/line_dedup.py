@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.llm.components import connected_components
-from mercata.llm.rows import (ROW, free_shuffles, sized, slices, stored, utf8, whole_rows,
+from mercata.llm.rows import (ROW, free_shuffles, once, sized, slices, stored, utf8, whole_rows,
                               with_rows)
 from mercata.workspace import cut_lineage
 
@@ -95,7 +95,7 @@ def _buckets(rows: DataFrame) -> DataFrame:
     """
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in slices(batches, 1 << 20):
+        for batch in slices(batches, 1 << 17):
             new = {_number(line): line for data in batch["data"].to_pylist()
                    for _, line in _lines(data) if len(line) >= SHINGLE}
             new = {number: line for number, line in new.items() if number not in seen}
@@ -276,12 +276,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
                        .groupBy(F.col(f"place.{ROW}").alias(ROW))
                        .agg(F.collect_list(F.col("place.at").cast("int")).alias("gone")))
 
-    split = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "gone")
+    changed = whole_rows(docs, "text").join(sized(gone), ROW, "left").select(
+        "own", "gone", "text", once(F.when(F.col("gone").isNotNull(), F.split("text", "\n")))
+        .alias("lines"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n"))
-    changed = (whole_rows(docs, "text").join(sized(gone), ROW, "left")
-               .select("own", "gone", text.alias("text"))
+        F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
+    changed = (changed.select("own", "gone", once(text).alias("text"))
                .where(F.col("gone").isNull() | F.col("text").rlike(r"[^ \t-\r]")))
     new = {"text": F.col("text"),
            "n_chars": F.when(F.col("gone").isNull(), F.col("own.n_chars")).otherwise(

@@ -328,6 +328,14 @@ def test_crowded_buckets_are_compared_completely(spark, monkeypatch):
     assert [found[n] for n in numbers] == [min(p) for p in zip(numbers[:40], numbers[40:])] * 2
 
 
+def test_a_text_is_split_once_however_many_lines_it_has(spark):
+    rows = [(1, "\n".join(f"number {i}" for i in range(50))), (2, "number 7\nlast")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").checkpoint()
+    kept = line_dedup.drop_repeated_lines(docs)
+    assert "last" in {r.text for r in kept.collect()}
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_pipeline_keeps_nothing_of_a_copied_document(spark):
     text = "\n\n".join(["Contents", _text(8, 60).replace("\n", " "), "by the river", "- light",
                        _text(9, 60).replace("\n", " "), "Back"])
