@@ -27,7 +27,11 @@ SHINGLE = 5
 #: that the candidates of a line stay few as a corpus grows.
 BANDS, BAND = 20, 7
 SIMILARITY = 0.8
+#: About how many lines, and bytes of them, are compared with each other at once.
+CELL_LINES, CELL_BYTES = 1000, 1 << 20
 
+#: Shingles that are counted in one matrix product.
+_COLUMNS = 4096
 _SIZE = BANDS * BAND
 _NONE = np.iinfo("u8").max
 #: The order in which each place of a signature asks the others; a fixed shuffle.
@@ -200,14 +204,86 @@ def _similar(pairs: DataFrame, contents: DataFrame) -> DataFrame:
         compare, "a bigint, b bigint")
 
 
+def similar_components(lines: list[bytes], components: np.ndarray) -> set[tuple[int, int]]:
+    """The components (larger, smaller) that have a line each which are similar.
+
+    Common shingles of all lines are counted by matrix products. Lines of the largest
+    component need not be compared with each other.
+    """
+    shingles, owner = _shingles(lines)
+    n = len(lines)
+    every = np.unique(np.unique(shingles, return_inverse=True)[1] * n + owner)
+    column, owner = np.divmod(every, n)
+    sizes = np.bincount(owner, minlength=n)
+    shared = np.bincount(column)[column] > 1
+    column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
+
+    known, own, found = np.unique(components, return_inverse=True, return_counts=True)
+    rest = np.flatnonzero(own != found.argmax())
+    both = np.zeros((len(rest), n))
+    for start in range(0, len(column) and int(column[-1]) + 1, _COLUMNS):
+        low, high = np.searchsorted(column, [start, start + _COLUMNS])
+        has = np.zeros((n, int(column[high - 1]) - start + 1), "f4")
+        has[owner[low:high], column[low:high] - start] = 1
+        both += has[rest] @ has.T
+    good = both >= SIMILARITY * (sizes[rest, None] + sizes - both)
+    one, other = np.nonzero(good & (own[rest, None] != own))
+    one = own[rest[one]]
+    other = own[other]
+    return set(zip(known[np.maximum(one, other)].tolist(), known[np.minimum(one, other)].tolist()))
+
+
+def _links_within(cells: DataFrame) -> DataFrame:
+    """(a, b) for components with similar lines in one cell, from (cell, component, content)."""
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, lines, components = None, [], []
+
+        def finish() -> Iterator[pa.RecordBatch]:
+            links = similar_components(lines, np.array(components, "i8")) if lines else ()
+            if links:
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*links)],
+                                      names=["a", "b"])
+
+        for batch in slices(batches, 1 << 20):
+            for at, component, line in zip(*(batch[c].to_pylist()
+                                             for c in ("cell", "component", "content"))):
+                if at != cell:
+                    yield from finish()
+                    cell, lines, components = at, [], []
+                lines.append(line)
+                components.append(component)
+        yield from finish()
+
+    return (cells.select("cell", "component", "content").repartition("cell")
+            .sortWithinPartitions("cell").mapInArrow(compare, "a bigint, b bigint"))
+
+
+def _cells(members: DataFrame, contents: DataFrame) -> DataFrame:
+    """(cell, line, component) so that all lines of a bucket meet, if not yet in one component.
+
+    ``members`` has (bucket, line, component). Most buckets are one cell. The lines of a
+    larger one are dealt into parts, and each two parts are a cell, so a cell fits into
+    memory and the cells of a bucket go to different tasks.
+    """
+    lengths = contents.select("line", F.octet_length("content").alias("length"))
+    parts = F.ceil(F.greatest(F.count("*") / CELL_LINES, F.sum("length") / CELL_BYTES))
+    open_ = (members.join(lengths, "line").groupBy("bucket")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                  parts.cast("int").alias("parts"))
+             .where("low < high").select("bucket", "parts"))
+    part = F.pmod(F.xxhash64("line"), F.col("parts")).cast("int")
+    return (members.join(open_, "bucket").withColumn("part", part)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select(F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other"))
+                    .alias("cell"), "line", "component"))
+
+
 def line_components(rows: DataFrame) -> DataFrame:
     """(line, component) for the lines in ``data`` that are similar to a different one.
 
-    To compare all pairs of a bucket would be too many, so one line of each is compared
-    with the others and then leaves. A bucket is done when its lines are in one component
-    or all have been compared. Every round compares up to 32 times as many lines of a
-    bucket as the round before, so even lines that only look alike are checked completely,
-    in few rounds.
+    One line of each bucket is compared with the others, which puts most of them in one
+    component. Buckets whose lines are then in several components are compared completely.
+    There every line is sent once and not once for each line that it is compared with.
     """
     spark = rows.sparkSession
     members = cut_lineage(_candidates(_buckets(rows)))
@@ -217,33 +293,18 @@ def line_components(rows: DataFrame) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     contents = stored(_contents(rows, cut_lineage(wanted)), "line-contents")
     free_shuffles(spark)
-    links = _similar(pairs, contents)
-    members = members.select("bucket", "line")
-    chosen = 32
-    while True:
-        known = cut_lineage(connected_components(cut_lineage(links)).select(
-            F.col("id").alias("line"), "component"))
-        free_shuffles(spark)
-        members = (members.select("bucket", "line").join(known, "line", "left")
-                   .select("bucket", "line", F.coalesce("component", "line").alias("component")))
-        open_ = (members.groupBy("bucket").agg(F.min("component").alias("low"),
-                                               F.max("component").alias("high"))
-                 .where("low < high").select("bucket"))
-        members = cut_lineage(members.join(open_, "bucket"))
-        if members.isEmpty():
-            return known
-        part = F.pmod(F.xxhash64("line"), F.lit(chosen))
-        hubs = cut_lineage(members.groupBy("bucket", part.alias("part"))
-                           .agg(F.min(F.struct("line", "component")).alias("hub"))
-                           .select("bucket", F.col("hub.line").alias("b"),
-                                   F.col("hub.component").alias("other")))
-        pairs = (members.join(hubs, "bucket").where("component <> other")
-                 .select(F.greatest("line", "b").alias("a"), F.least("line", "b").alias("b"))
-                 .distinct())
-        links = known.toDF("a", "b").union(_similar(pairs, contents))
-        members = members.join(hubs.select("bucket", F.col("b").alias("line")),
-                               ["bucket", "line"], "left_anti")
-        chosen *= 32
+    known = cut_lineage(connected_components(_similar(pairs, contents)).select(
+        F.col("id").alias("line"), "component"))
+    free_shuffles(spark)
+    members = cut_lineage(members.join(known, "line", "left").select(
+        "bucket", "line", F.coalesce("component", "line").alias("component")))
+    cells = _cells(members, contents).join(contents, "line")
+    joined = cut_lineage(connected_components(_links_within(cells)).select(
+        F.col("id").alias("component"), F.col("component").alias("root")))
+    single = joined.select(F.col("component").alias("line"), F.col("root").alias("component"))
+    return (known.join(joined, "component", "left")
+            .select("line", F.coalesce("root", "component").alias("component"))
+            .union(single.join(known, "line", "left_anti")))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -328,6 +328,22 @@ def test_crowded_buckets_are_compared_completely(spark, monkeypatch):
     assert [found[n] for n in numbers] == [min(p) for p in zip(numbers[:40], numbers[40:])] * 2
 
 
+def test_lines_of_a_crowded_bucket_are_sent_once_and_not_once_a_pair(spark, monkeypatch):
+    # Made-up lines: all in one bucket, the last two of them similar.
+    rng = random.Random(6)
+    lines = ["".join(rng.choices("abcdefgh", k=80)).encode() for _ in range(299)]
+    lines.append(lines[-1] + b"x")
+    members = spark.createDataFrame([(1, i, i) for i in range(300)],
+                                    "bucket long, line long, component long")
+    contents = spark.createDataFrame(list(enumerate(lines)), "line long, content binary")
+    for most, parts in ((1000, 1), (100, 3)):
+        monkeypatch.setattr(line_dedup, "CELL_LINES", most)
+        cells = line_dedup._cells(members, contents)
+        assert cells.count() == 300 * parts
+        found = line_dedup._links_within(cells.join(contents, "line")).distinct()
+        assert [tuple(r) for r in found.collect()] == [(299, 298)]
+
+
 def test_a_text_is_split_once_however_many_lines_it_has(spark):
     rows = [(1, "\n".join(f"number {i}" for i in range(50))), (2, "number 7\nlast")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").checkpoint()
