@@ -85,7 +85,7 @@ def near_words(words: DataFrame) -> DataFrame:
     a, b = signed.alias("a"), signed.alias("b")
     one_length = (F.col("a.side") == 0) & (F.col("b.side") == 0) & (F.col("a.word") < F.col("b.word"))
     two_lengths = (F.col("a.side") == 1) & (F.col("b.side") == 2)
-    pairs = (a.join(b, "signature").where(one_length | two_lengths)
+    pairs = (a.join(b.hint("merge"), "signature").where(one_length | two_lengths)
              .where(F.levenshtein("a.word", "b.word", 1) == 1)
              .select(F.struct("a.word", "a.n").alias("x"), F.struct("b.word", "b.n").alias("y"))
              .distinct())
@@ -116,7 +116,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     known = forms.select("word", F.col("form").alias("root"))
     while True:
         ahead = known.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        known = cut_lineage(known.join(ahead, "root", "left").select(
+        known = cut_lineage(known.join(ahead.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("on")))
         if known.where("on").isEmpty():
             return known.select("word", "root")
@@ -137,6 +137,8 @@ def spelling_variants(docs: DataFrame, *, min_letters: int = 6, min_count: int =
 
     ``docs`` has ``text``; other columns are ignored. NULL and empty texts have no words,
     repeated rows count each time, and a corpus without frequent words gives no rows.
+    Tables of words are joined by sorting: compressed they look small enough to be sent to
+    every task, but unpacked they can fill the memory of Spark's driver.
     """
     if ratio < 2:
         raise ValueError("ratio must be at least 2, or forms could lead in a circle")
@@ -146,9 +148,9 @@ def spelling_variants(docs: DataFrame, *, min_letters: int = 6, min_count: int =
             .agg(F.count("*").alias("n_near"), best.alias("best")))
     form_n = -F.col("best.less")
     is_form = form_n >= ratio * F.col("n")
-    words = cut_lineage(counted.join(near, "word", "left").select(
+    words = cut_lineage(counted.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         F.when(is_form, F.col("best.form")).alias("form"), F.when(is_form, form_n).alias("form_n")))
     roots = _roots(words.where("form is not null"))
-    return words.join(roots, "word", "left").select(
+    return words.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -83,3 +83,10 @@ def test_no_words(spark):
     assert spelling.spelling_variants(nothing).count() == 0
     rare = spark.createDataFrame([("unrepeated words only",)], "text string")
     assert spelling.spelling_variants(rare).count() == 0
+
+
+def test_word_tables_are_not_broadcast(spark):
+    docs = spark.createDataFrame([("walking " * 30 + "walkinG walkin " * 5,)], "text string")
+    found = spelling.spelling_variants(docs)
+    assert {r.word for r in found.collect()} == {"walking", "walkin"}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
