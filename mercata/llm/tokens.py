@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: How byte-level vocabularies stored as ranks split a text before they join bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -24,8 +27,26 @@ _MARK = "<|endoftext|>"
 #: Signs that often follow a word.
 _SIGNS = ".,;:!?"
 
+#: How some tokenizers prepare and part a text: case is dropped, and so is all white space.
+_FOLDED = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"}]}
+_PARTED = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {
+        "Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+
+#: Words that need no preparation but lower case: ASCII and the letters of Latin-1.
+_PLAIN = "^[!-~À-ÖØ-öø-ÿ]*$"
+#: Where letters end within such a word, a token ends, too.
+_LETTERS_END = "([a-zß-öø-ÿ])([!-@\\[-`{-~])", r"\1 \2"
+
 Encode = Callable[[list[str]], list[bytes]]
 
+#: Ids of several strings, one after another, and how many each string has.
+Ragged = tuple[np.ndarray, np.ndarray]
+_NO_IDS = np.zeros(0, "<u4")
+
 
 def read_tokenizer(path: str) -> tuple[str, str]:
     """The kind and content of a ``.json`` or ``.tiktoken`` file, to send to the tasks."""
@@ -116,10 +137,99 @@ class _WordEncoder:
         return [out[i] for i in range(len(texts))]
 
 
+def _taken(ids: np.ndarray, counts: np.ndarray, places: np.ndarray) -> Ragged:
+    """The ids of the strings at ``places``."""
+    starts, counts = (np.cumsum(counts) - counts)[places], counts[places]
+    ends = np.cumsum(counts)
+    shift = np.repeat(starts - ends + counts, counts)
+    return ids[shift + np.arange(len(shift))], counts
+
+
+def _joined(lists: pa.ListArray, encode: Callable[[pa.Array], Ragged]) -> Ragged:
+    """The ids of lists of strings, each distinct string encoded once."""
+    found = lists.flatten().dictionary_encode()
+    ids, counts = _taken(*encode(found.dictionary), found.indices.to_numpy())
+    ends = np.concatenate([[0], np.cumsum(counts)])[lists.offsets.to_numpy()]
+    return ids, np.diff(ends)
+
+
+class _LooseWordEncoder(_WordEncoder):
+    """Texts to ids, for tokenizers that drop white space and so encode each word by itself.
+
+    The distinct words of all texts are found by Arrow and encoded once. Plain ones skip the
+    tokenizer's costly preparation of text and are only lower-cased.
+    """
+
+    def __init__(self, content: str):
+        super().__init__(content)
+        from tokenizers import Tokenizer
+
+        self._prepared = Tokenizer(self._tokenizer.model)
+        self._prepared.pre_tokenizer = self._tokenizer.pre_tokenizer
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = self._tokenizer.model.end_of_word_suffix or ""
+        self._size = np.zeros(max(vocabulary.values()) + 1, "int64")  # bytes of text by id
+        for token, i in vocabulary.items():
+            self._size[i] = len(token.removesuffix(suffix))
+
+    @staticmethod
+    def suits(content: str) -> bool:
+        """Whether the tokenizer stored as ``content`` is of this kind."""
+        settings = json.loads(content)
+        return (settings["normalizer"], settings["pre_tokenizer"]) == (_FOLDED, _PARTED) and all(
+            token["content"].startswith("<|") and not token["lstrip"] and not token["rstrip"]
+            for token in settings["added_tokens"])
+
+    def _parts(self, parts: pa.Array) -> Ragged:
+        """The ids of lower-case parts of plain words."""
+        texts = parts.to_pylist()
+        found = self._prepared.encode_batch_fast(
+            [" ".join(texts[i:i + _TOGETHER]) for i in range(0, len(texts), _TOGETHER)])
+        ids = np.concatenate([_NO_IDS, *(np.array(e.ids, "<u4") for e in found)])
+        ends = np.cumsum(pc.binary_length(parts).to_numpy(), dtype="int64")
+        reached = np.cumsum(self._size[ids])
+        if ends[-1:].sum() != reached[-1:].sum():
+            raise ValueError("the tokens of some words don't add up to their text")
+        return ids, np.diff(np.searchsorted(reached, ends, side="right"), prepend=0)
+
+    def _others(self, words: list[str]) -> Ragged:
+        """The ids of words that the tokenizer has to prepare."""
+        marked = [i for i, word in enumerate(words) if self._mark is None or "<|" in word]
+        out = dict(zip(marked, self._whole([words[i] for i in marked])))
+        rest = [i for i in range(len(words)) if i not in out]
+        out.update(zip(rest, self._together([words[i] for i in rest])))
+        found = [out[i] for i in range(len(words))]
+        return (np.frombuffer(b"".join(found), "<u4"),
+                np.array([len(ids) // 4 for ids in found], "int64"))
+
+    def _words(self, words: pa.Array) -> Ragged:
+        """The ids of distinct words."""
+        plain = pc.and_not(pc.match_substring_regex(words, _PLAIN),
+                           pc.match_substring(words, "<|"))
+        parted = pc.replace_substring_regex(pc.utf8_lower(words.filter(plain)), *_LETTERS_END)
+        ids, counts = zip(_joined(pc.split_pattern(parted, " "), self._parts),
+                          self._others(words.filter(pc.invert(plain)).to_pylist()))
+        # back from plain words and others to the order of ``words``
+        plain = plain.to_numpy(zero_copy_only=False)
+        order = np.argsort(np.argsort(~plain, kind="stable"))
+        return _taken(np.concatenate(ids), np.concatenate(counts), order)
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        ids, counts = _joined(pc.ascii_split_whitespace(pa.array(texts, pa.string())), self._words)
+        data, ends = ids.tobytes(), (np.cumsum(counts) * 4).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+
 #: Kept by tokenizer, so that the tasks that a worker runs one after another share them.
 _ENCODERS: dict[int, Encode] = {}
 
 
+def _encoder(kind: str, content: str) -> Encode:
+    if kind == "tiktoken":
+        return _rank_encoder(content)
+    return (_LooseWordEncoder if _LooseWordEncoder.suits(content) else _WordEncoder)(content)
+
+
 def id_bytes(tokenizer: tuple[str, str], *, end: int) -> Encode:
     """A function from texts to their ids, as little-endian unsigned 32-bit numbers.
 
@@ -129,6 +239,6 @@ def id_bytes(tokenizer: tuple[str, str], *, end: int) -> Encode:
     kind, content = tokenizer
     key = hash(tokenizer)
     if key not in _ENCODERS:
-        _ENCODERS[key] = (_rank_encoder if kind == "tiktoken" else _WordEncoder)(content)
+        _ENCODERS[key] = _encoder(kind, content)
     encode, last = _ENCODERS[key], np.array([end], "<u4").tobytes()
     return lambda texts: [ids + last for ids in encode(texts)]
