@@ -8,6 +8,7 @@ Linked lines form components, and only one line of each component stays.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -36,6 +37,8 @@ _SIZE = BANDS * BAND
 _NONE = np.iinfo("u8").max
 #: The order in which each place of a signature asks the others; a fixed shuffle.
 _ASK = np.random.default_rng(1).permuted(np.tile(np.arange(_SIZE), (_SIZE, 1)), axis=1)
+#: Buckets with the same leading bits travel together, about so many of them at once.
+_LEADING, _TOGETHER = 14, 1 << 20
 
 
 def _lines(data: bytes) -> Iterator[tuple[int, bytes]]:
@@ -54,13 +57,18 @@ def _number(line: bytes) -> int:
 
 def _shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All shingles of some lines, each as one number, and the line that each belongs to."""
-    raw = np.frombuffer(b"".join(lines), "u1").astype("u8")
-    packed = np.zeros(max(0, len(raw) - SHINGLE + 1), "u8")
-    for i in range(SHINGLE):
-        packed = packed << np.uint64(8) | raw[i:len(packed) + i]
-    owner = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
-    own = owner[:len(packed)] == owner[SHINGLE - 1:]
-    return packed[own], owner[:len(packed)][own]
+    lengths = np.array([len(line) for line in lines], "i8")
+    ends = np.cumsum(lengths)
+    size = int(lengths.sum())
+    # Eight bytes from every place on, of which the first ones are the shingle.
+    packed = np.ndarray(size, "u8", b"".join(lines) + bytes(8), strides=(1,)).copy()
+    if sys.byteorder == "little":
+        packed.byteswap(inplace=True)
+    packed >>= np.uint64(64 - 8 * SHINGLE)
+    across = (ends[:, None] - np.arange(1, SHINGLE)).ravel()
+    own = np.ones(size, bool)
+    own[across[across >= 0]] = False
+    return packed[own], np.repeat(np.arange(len(lines)), np.maximum(lengths - SHINGLE + 1, 0))
 
 
 def signature_bands(lines: list[bytes]) -> np.ndarray:
@@ -75,16 +83,21 @@ def signature_bands(lines: list[bytes]) -> np.ndarray:
     hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
     hashes ^= hashes >> np.uint64(32)
     least = np.full(len(lines) * _SIZE, _NONE, "u8")
-    np.minimum.at(least, owner * _SIZE + (hashes % np.uint64(_SIZE)).astype("i8"), hashes)
-    least = least.reshape(-1, _SIZE)
+    place = hashes - hashes // np.uint64(_SIZE) * np.uint64(_SIZE)  # much faster than %
+    np.minimum.at(least, owner * _SIZE + place.view("i8"), hashes)
     filled = least.copy()
-    rows, places = np.nonzero(least == _NONE)
-    for turn in range(_SIZE):
-        taken = least[rows, _ASK[places, turn]]
-        filled[rows, places] = taken + np.uint64(turn)
-        rows, places = rows[taken == _NONE], places[taken == _NONE]
-        if not len(rows):
-            break
+    empty = np.flatnonzero(least == _NONE)
+    turn = 0
+    while len(empty) and turn < _SIZE:
+        # Few places are still empty after some turns, so more and more are taken at once.
+        place = empty % _SIZE
+        taken = least[(empty - place)[:, None] + _ASK[place, turn:max(1, 2 * turn)]]
+        first = (taken != _NONE).argmax(axis=1)
+        taken = taken[np.arange(len(empty)), first]
+        filled[empty] = taken + (turn + first).astype("u8")
+        empty = empty[taken == _NONE]
+        turn = max(1, 2 * turn)
+    filled = filled.reshape(-1, _SIZE)
     bands = np.tile(np.arange(BANDS, dtype="u8"), (len(lines), 1))
     for i in range(BAND):
         bands = (bands ^ filled[:, i::BAND]) * np.uint64(0x9E3779B97F4A7C15)
@@ -92,14 +105,48 @@ def signature_bands(lines: list[bytes]) -> np.ndarray:
     return bands.view("i8")
 
 
+def _together(bucket: np.ndarray, line: np.ndarray) -> pa.RecordBatch:
+    """One row for all pairs whose buckets have the same leading bits."""
+    order = np.argsort(bucket)
+    leading, starts = np.unique(bucket[order] >> 64 - _LEADING, return_index=True)
+    starts = pa.array(np.append(starts, len(order)), pa.int32())
+    return pa.record_batch([pa.array(leading), *(pa.ListArray.from_arrays(starts, c[order])
+                                                 for c in (bucket, line))],
+                           names=["leading", "buckets", "lines"])
+
+
+def shared_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(bucket, line) for the buckets with different lines, from rows sorted by ``leading``.
+
+    Of buckets that may go on in the next batch only one line each is remembered, so
+    memory doesn't follow the lines of a bucket. Such a line may come twice.
+    """
+    bucket = line = np.zeros(0, "i8")
+    for batch in slices(batches):
+        bucket = np.append(bucket, batch["buckets"].flatten())
+        line = np.append(line, batch["lines"].flatten())
+        order = np.argsort(bucket)
+        bucket, line = bucket[order], line[order]
+        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        mixed = np.minimum.reduceat(line, starts) != np.maximum.reduceat(line, starts)
+        mixed = np.repeat(mixed, np.diff(np.append(starts, len(bucket))))
+        yield pa.record_batch([bucket[mixed], line[mixed]], names=["bucket", "line"])
+        bucket, line = bucket[starts], line[starts]
+        open_ = bucket >> 64 - _LEADING == batch["leading"][-1].as_py()
+        bucket, line = bucket[open_], line[open_]
+
+
 def _buckets(rows: DataFrame) -> DataFrame:
-    """(bucket, line) for every band of every line; a task gives most lines once only.
+    """(bucket, line) for every band of a line that a different line has, too.
 
-    A line shorter than a shingle is similar to equal ones only and needs no bands.
+    A task signs most lines once only. A line shorter than a shingle is similar to equal
+    ones only and needs no bands. Nearly all buckets hold a single line. To find the
+    others, many pairs are sent in one row, which costs far less than a row for each.
     """
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in slices(batches, 1 << 17):
+        buckets, lines, n = [], [], 0
+        for batch in slices(batches, 1 << 15):
             new = {_number(line): line for data in batch["data"].to_pylist()
                    for _, line in _lines(data) if len(line) >= SHINGLE}
             new = {number: line for number, line in new.items() if number not in seen}
@@ -107,11 +154,19 @@ def _buckets(rows: DataFrame) -> DataFrame:
                 seen.clear()
             seen.update(new)
             if new:
-                yield pa.record_batch([signature_bands(list(new.values())).ravel(),
-                                       np.repeat(np.array(list(new), "i8"), BANDS)],
-                                      names=["bucket", "line"])
+                buckets.append(signature_bands(list(new.values())).ravel())
+                lines.append(np.repeat(np.array(list(new), "i8"), BANDS))
+                n += len(lines[-1])
+            if n >= _TOGETHER:
+                yield _together(np.concatenate(buckets), np.concatenate(lines))
+                buckets, lines, n = [], [], 0
+        if n:
+            yield _together(np.concatenate(buckets), np.concatenate(lines))
 
-    return rows.select("data").mapInArrow(sign, "bucket bigint, line bigint")
+    return (rows.select("data")
+            .mapInArrow(sign, "leading bigint, buckets array<bigint>, lines array<bigint>")
+            .repartition("leading").sortWithinPartitions("leading")
+            .mapInArrow(shared_buckets, "bucket bigint, line bigint"))
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
@@ -212,11 +267,14 @@ def similar_components(lines: list[bytes], components: np.ndarray) -> set[tuple[
     """
     shingles, owner = _shingles(lines)
     n = len(lines)
-    every = np.unique(np.unique(shingles, return_inverse=True)[1] * n + owner)
-    column, owner = np.divmod(every, n)
+    bits = np.uint64(64 - 8 * SHINGLE)
+    every = np.sort(shingles << bits | owner.astype("u8"))
+    every = every[np.append(True, every[1:] != every[:-1])]
+    owner = (every & (np.uint64(1) << bits) - np.uint64(1)).astype("i8")
     sizes = np.bincount(owner, minlength=n)
-    shared = np.bincount(column)[column] > 1
-    column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
+    new = np.append(True, every[1:] >> bits != every[:-1] >> bits)
+    shared = ~(new & np.append(new[1:], True))
+    column, owner = np.cumsum(new[shared]) - 1, owner[shared]
 
     known, own, found = np.unique(components, return_inverse=True, return_counts=True)
     rest = np.flatnonzero(own != found.argmax())

@@ -9,6 +9,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -314,6 +315,27 @@ def test_lines_of_common_phrases_rarely_share_a_band():
     assert sum(n * (n - 1) // 2 for n in bands.values()) < 30
 
 
+def test_only_buckets_with_several_lines_leave_the_first_step(spark):
+    # Made-up lines: unlike ones in several copies, and one near copy.
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("abcdefgh", k=200)).encode() for _ in range(100)]
+    near = lines[0] + b"x"
+    rows = spark.createDataFrame([(line,) for line in [*lines, *lines, near]], "data binary")
+    found = line_dedup._buckets(rows.repartition(4)).distinct().collect()
+    assert {r.line for r in found} == {line_dedup._number(line) for line in (lines[0], near)}
+    expected = set.intersection(*(set(line_dedup.signature_bands([line]).ravel().tolist())
+                                  for line in (lines[0], near)))
+    assert {r.bucket for r in found} == expected and len(found) == 2 * len(expected)
+
+
+def test_a_bucket_may_go_on_in_the_next_batch():
+    batches = [line_dedup._together(np.array(buckets), np.array(lines)) for buckets, lines in (
+        ([5, 6, 7], [1, 2, 3]), ([5, 8], [1, 4]), ([7, 5, 1 << 60], [9, 8, 1]), ([1 << 60], [2]))]
+    found = {pair for batch in line_dedup.shared_buckets(batches)
+             for pair in zip(batch["bucket"].to_pylist(), batch["line"].to_pylist())}
+    assert found == {(5, 1), (5, 8), (7, 3), (7, 9), (1 << 60, 1), (1 << 60, 2)}
+
+
 def test_crowded_buckets_are_compared_completely(spark, monkeypatch):
     """Lines that share a bucket are found similar whichever of them comes first."""
     # Made-up lines: forty unlike ones, each with a near copy, all in one bucket.
