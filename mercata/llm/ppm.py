op4_token_counts: split, count and look up words an array at a time

Symptom: counting tokens took 468 CPU seconds per GB of input, two thirds of it in Python.
Evidence: both passes over the texts made a Python object of every word and counted it in a dictionary; on 0.51 GB Python used 310 CPU seconds per GB.
Fix: texts are split, counted and looked up with Arrow's array functions, so Python only handles the distinct words that go through the tokenizer. The plan and the counts are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 630 -> 479 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 4203 -> 2615 s, shuffle 5.09 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 320 -> 282 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 92 -> 92 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.llm.rows import ROW, slices, utf8, with_rows
-from mercata.llm.terms import add_rare, count_terms, frequent_terms
+from mercata.llm.terms import add_rare, count_terms, frequent_terms, one_by_one
 from mercata.workspace import cut_lineage
 
 #: Bytes of context. A gram of one byte more must leave room for a mark in 64 bits.
@@ -202,7 +202,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     rows = with_rows(docs, F.col("doc_id"), utf8().alias("data"),
                      F.coalesce("learn", F.lit(False)).alias("learn"))
 
-    words = cut_lineage(count_terms(rows, lambda data: [*data.lower().split(), END]))
+    words = cut_lineage(count_terms(rows, one_by_one(lambda data: [*data.lower().split(), END])))
     learnt = words.agg(F.sum("n_learnt"), F.sum((F.col("n_learnt") > 0).cast("long"))).first()
     total, kinds = (x or 0 for x in learnt)
     share = (F.col("n_learnt") + 0.5) / (total + 0.5 * (kinds + 1))

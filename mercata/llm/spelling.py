@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.llm.rows import slices, stored, utf8
-from mercata.llm.terms import count_terms
+from mercata.llm.terms import count_terms, one_by_one
 from mercata.workspace import cut_lineage
 
 #: Letters of Latin-1, with A-Z as a-z.
@@ -103,7 +103,7 @@ def word_counts(docs: DataFrame, *, min_letters: int = 6, min_count: int = 5) ->
         return run.findall(data.lower().decode("utf-8", "replace"))
 
     rows = docs.select(utf8().alias("data"), F.lit(True).alias("learn"))
-    return (count_terms(rows, words).where(F.col("n") >= min_count)
+    return (count_terms(rows, one_by_one(words)).where(F.col("n") >= min_count)
             .select(F.col("term").cast("string").alias("word"), "n"))
 
 

@@ -12,10 +12,11 @@ ordinary shuffled join, one row per document and distinct term.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +26,16 @@ from mercata.llm.rows import ROW, slices
 FREQUENT = 1 << 17
 FREQUENT_BYTES = 128
 
-#: Distinct terms that a task counts before it hands them on.
-_HELD = 400_000
+#: Counts that a task gathers, a term at most once for each slice of texts, before it hands them on.
+_HELD = 800_000
 
-Split = Callable[[bytes], list[bytes]]
+#: From binary texts to the list of terms of each.
+Split = Callable[[pa.Array], pa.ListArray]
+
+
+def one_by_one(split: Callable[[bytes], list]) -> Split:
+    """A function that splits one text, applied to all texts of an array."""
+    return lambda texts: pa.array(map(split, texts.to_pylist()), pa.list_(pa.binary()))
 
 
 def count_terms(docs: DataFrame, split: Split, *, least: int = 1) -> DataFrame:
@@ -42,24 +49,21 @@ def count_terms(docs: DataFrame, split: Split, *, least: int = 1) -> DataFrame:
     they shuffle, so a term that fills a third of the corpus costs one row a task.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {True: Counter(), False: Counter()}
+        held: list[pa.Table] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for learn, counter in held.items():
-                kept = [(t, n) for t, n in counter.items() if n >= least]
-                counter.clear()
-                for i in range(0, len(kept), 50_000):
-                    terms, numbers = zip(*kept[i:i + 50_000])
-                    n = pa.array(numbers, pa.int64())
-                    yield pa.record_batch(
-                        [pa.array(terms, pa.binary()), n,
-                         n if learn else pa.array([0] * len(n), pa.int64())],
-                        names=["term", "n", "n_learnt"])
+            if held:
+                sums = pa.concat_tables(held).group_by("term").aggregate(
+                    [("n", "sum"), ("n_learnt", "sum")]).rename_columns(["term", "n", "n_learnt"])
+                held.clear()
+                yield from sums.filter(pc.field("n") >= least).to_batches(max_chunksize=50_000)
 
         for batch in slices(batches):
-            for data, learn in zip(batch["data"].to_pylist(), batch["learn"].to_pylist()):
-                held[bool(learn)].update(split(data))
-            if sum(map(len, held.values())) > _HELD:
+            learn = pc.fill_null(batch["learn"], False)
+            for learnt, texts in ((1, batch.filter(learn)), (0, batch.filter(pc.invert(learn)))):
+                terms, n = split(texts["data"]).flatten().value_counts().flatten()
+                held.append(pa.table({"term": terms, "n": n, "n_learnt": pc.multiply(n, learnt)}))
+            if sum(map(len, held)) > _HELD:
                 yield from flush()
         yield from flush()
 
@@ -89,33 +93,34 @@ def term_sums(docs: DataFrame, split: Split, values: DataFrame, names: list[str]
 def frequent_sums(docs: DataFrame, split: Split, frequent: dict[bytes, tuple],
                   width: int) -> DataFrame:
     """Look up the terms of each row of ``docs``; see :func:`add_rare` for the result."""
-    common = docs.sparkSession.sparkContext.broadcast(frequent)
+    common = docs.sparkSession.sparkContext.broadcast((
+        pa.array([*frequent], pa.binary()), np.array([*frequent.values()], "f8").reshape(-1, width)))
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = common.value
+        known, values = common.value
         for batch in slices(batches):
-            rows, terms, numbers, sums = [], [], [], []
-            for row, data in zip(batch[ROW].to_pylist(), batch["data"].to_pylist()):
-                total = [0.0] * width
-                for term, n in Counter(split(data)).items():
-                    value = known.get(term)
-                    if value is None:
-                        rows.append(row)
-                        terms.append(term)
-                        numbers.append(n)
-                        sums.append(None)
-                    else:
-                        for i in range(width):
-                            total[i] += n * value[i]
-                rows.append(row)
-                terms.append(b"%d" % row)
-                numbers.append(None)
-                sums.append(total)
+            lists = split(batch["data"])
+            texts = pc.list_parent_indices(lists).to_numpy()
+            found = lists.flatten().dictionary_encode()
+            terms, numbers = found.dictionary, found.indices.to_numpy()
+            places = pc.fill_null(pc.index_in(terms, known), -1).to_numpy()[numbers]
+            common_ones = places >= 0
+
+            sums = np.stack([np.bincount(texts[common_ones], column[places[common_ones]],
+                                         batch.num_rows) for column in values.T], axis=1)
+            rows = batch[ROW]
+            yield pa.record_batch(
+                [rows, rows.cast(pa.string()).cast(pa.binary()), pa.nulls(len(rows), pa.int64()),
+                 pa.array([*sums], pa.list_(pa.float64()))], names=names)
+
+            further = texts[~common_ones] * len(terms) + numbers[~common_ones]
+            further, times = np.unique(further, return_counts=True)
+            texts, numbers = np.divmod(further, max(1, len(terms)))
             yield pa.record_batch(
-                [pa.array(rows, pa.int64()), pa.array(terms, pa.binary()),
-                 pa.array(numbers, pa.int64()), pa.array(sums, pa.list_(pa.float64()))],
-                names=[ROW, "term", "times", "sums"])
+                [rows.take(pa.array(texts)), terms.take(pa.array(numbers)), pa.array(times),
+                 pa.nulls(len(times), pa.list_(pa.float64()))], names=names)
 
+    names = [ROW, "term", "times", "sums"]
     return docs.select(ROW, "data").mapInArrow(
         look_up, f"{ROW} bigint, term binary, times bigint, sums array<double>")
 

@@ -27,21 +27,18 @@ _SPACE_MARK = "▁".encode()
 #: Times that a task must see a pre-token for it to count as frequent there.
 SEEN = 4
 
-_RUNS = re.compile(rb" *[^ ]+| +$")
 
+def pre_tokens(texts: pa.Array) -> pa.ListArray:
+    """Cut texts before each run of spaces; each part comes without its first space.
 
-def pre_tokens(data: bytes) -> list[bytes]:
-    """Cut a text before each run of spaces; each part comes without its first space.
-
-    The tokenizer puts a space before every text, so the first part has one too.
+    The tokenizer puts a space before every text, so the first part has one too. Further
+    spaces of a run stay with the part that follows, as the tokenizer's marks.
     """
-    if not data:
-        return []
-    if _SPACE_MARK in data:
-        data = data.replace(_SPACE_MARK, b" ")
-    if b"  " in data or data[0] == 32 or data[-1] == 32:
-        return [part[1:] for part in _RUNS.findall(b" " + data)]
-    return data.split(b" ")
+    texts = pc.replace_substring(texts, _SPACE_MARK, b" ")
+    texts = pc.replace_substring_regex(texts, b"^ ", _SPACE_MARK)
+    texts = pc.replace_substring(texts, b"  ", b" " + _SPACE_MARK)
+    texts = pc.replace_substring(texts, _SPACE_MARK + b" ", _SPACE_MARK * 2)
+    return pc.split_pattern(pc.if_else(pc.equal(texts, b""), None, texts), b" ")
 
 
 def read_model(path: str) -> bytes:
@@ -98,13 +95,13 @@ def all_pieces(found: DataFrame, proto: bytes) -> DataFrame:
             done = batch.filter(pc.invert(further))
             yield done.select([ROW, "pieces"])
             batch = batch.filter(further)
-            terms, each = batch["term"].to_pylist(), []
-            numbers = iter(pieces([t for before, t in zip([last, *terms], terms) if t != before]))
-            for term in terms:
-                if term != last:
-                    last, known = term, next(numbers)
-                each.append(known)
-            total = np.array(each, "f8") * batch["times"].to_numpy()
+            found = batch["term"].dictionary_encode()
+            terms = found.dictionary.to_pylist()
+            numbers = [known] if terms[:1] == [last] else []
+            numbers += pieces(terms[len(numbers):])
+            if terms:
+                last, known = terms[-1], numbers[-1]
+            total = np.array(numbers, "f8")[found.indices.to_numpy()] * batch["times"].to_numpy()
             yield pa.record_batch([batch[ROW], pa.array(total)], names=[ROW, "pieces"])
 
     return (found.select("term", ROW, "times", F.col("sums")[0].alias("pieces")).repartition("term")

@@ -10,13 +10,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mercata.llm import (best_fit_packing, binary_packing, components, decontamination,
-                         licence_scan, line_dedup, ppm, quality_rules, simhash, token_counts,
-                         toxicity)
+                         licence_scan, line_dedup, ppm, quality_rules, simhash, terms,
+                         token_counts, toxicity)
 
 SCHEMA = "doc_id long, text string, _row string, term string, n_chars long"
 WORDS = ["the", "river", "stone", "über", "walks", "slow,", "light", "of", "green", "door."]
@@ -65,6 +66,40 @@ def test_token_counts_are_those_of_the_tokenizer(docs, nothing):
     assert token_counts.token_counts(nothing, path).count() == 0
 
 
+def test_parts_of_many_texts_at_once_have_the_tokens_of_each_text():
+    from sentencepiece import SentencePieceProcessor
+
+    path, rng = _tokenizer("piece_bpe_32k.model"), random.Random(4)
+    model = SentencePieceProcessor(model_file=path)
+    pieces = token_counts._counter(token_counts.read_model(path))
+    signs = ["a", "bc", " ", "  ", "\n", "é", "▁"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(9))) for _ in range(3000)]
+    lists = token_counts.pre_tokens(pa.array([t.encode() for t in texts], pa.binary()))
+    for text, parts in zip(texts, lists.to_pylist()):
+        assert sum(pieces(parts or [])) == len(model.encode(text)), repr(text)
+
+
+def test_terms_are_counted_and_looked_up_text_by_text(spark):
+    """Also those of repeated rows, of texts without terms and of rows that are not learnt from."""
+    texts = [(1, "a b a", True), (1, "a b a", True), (2, "", True), (3, "b c", False), (4, "c", None)]
+    rows = spark.createDataFrame([(i, t.encode(), learn) for i, t, learn in texts],
+                                 "_row long, data binary, learn boolean")
+    split = terms.one_by_one(bytes.split)
+    counts = terms.count_terms(rows.coalesce(1), split)
+    assert {(bytes(r.term), r.n, r.n_learnt) for r in counts.collect()} == {
+        (b"a", 4, 4), (b"b", 3, 2), (b"c", 2, 0)}
+    often = terms.count_terms(rows.coalesce(1), split, least=3)
+    assert {bytes(r.term) for r in often.collect()} == {b"a", b"b"}
+    for known in ({b"a": (2.0, 0.5)}, {}):
+        found = terms.frequent_sums(rows, split, known, 2).collect()
+        assert _sorted((r._row, r.sums) for r in found if r.times is None) == _sorted(
+            (i, [n * x for x in known.get(b"a", (0.0, 0.0))])
+            for i, n in ((1, 2), (1, 2), (2, 0), (3, 0), (4, 0)))
+        further = [(1, b"b", 1), (1, b"b", 1), (3, b"b", 1), (3, b"c", 1), (4, b"c", 1)]
+        assert _sorted((r._row, bytes(r.term), r.times) for r in found if r.times) == _sorted(
+            further + ([] if known else [(1, b"a", 2)] * 2))
+
+
 def test_binary_packing_gives_back_every_id(docs, nothing):
     import numpy as np
     from tokenizers import Tokenizer
