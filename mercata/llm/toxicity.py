op7_toxic_sentences: score the sentences of many texts at once

Symptom: scoring toxicity took 376 CPU seconds per GB of input, nearly all of it in Python.
Evidence: on 0.51 GB Python workers used 307 CPU seconds per GB and the driver's Python 36; they matched words sentence by sentence and summed their weights one at a time.
Fix: texts are cut into sentences and words with Arrow, each distinct word is hashed once per slice of texts, and NumPy sums its weights. Training uses the same words and adds up weights once per word instead of once per occurrence. Model and scores stay the same up to rounding.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 418 -> 308 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2660 -> 1298 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 58 -> 28 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 246 -> 206 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -8,12 +8,12 @@ needs a label, and the offending sentences can be located afterwards.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +29,59 @@ WEIGHTS = 1 << 18
 #: Longest slope that training follows in one step.
 STEEPEST = 0.05
 
-#: Distinct words whose weight a task keeps.
-_KEPT = 500_000
-_SENTENCE = re.compile(rb"[^.!?\n]+")
-_WORD = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+#: What each byte of a text counts as: the ends of sentences as line ends, ASCII letters in lower
+#: case, further letters as they are, and all else as spaces. Lengths stay as they are.
+_FOLDED = bytes(10 if b in b".!?\n" else b if b > 127 or chr(b).isalpha() else 32
+                for b in bytes(range(256)).lower())
 
 
-def _features(word: bytes) -> list[int]:
-    """A word and, so that unseen forms of a stem count too, its first and last letters."""
+@dataclass
+class _Sentences:
+    """The sentences of several texts and the distinct words of each."""
+
+    texts: np.ndarray  #: the text, start and length of each sentence
+    starts: np.ndarray
+    lengths: np.ndarray
+    words: list[bytes]  #: the distinct words of all
+    pairs: tuple[np.ndarray, np.ndarray]  #: sentences and their words, by number
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """Each number once, in order; sorting is several times faster here than ``np.unique``."""
+    numbers = np.sort(numbers, axis=None)
+    return numbers[np.diff(numbers, prepend=-1) > 0]
+
+
+def _sentences(texts: list[bytes]) -> _Sentences:
+    lists = pc.split_pattern(pa.array([t.translate(_FOLDED) for t in texts], pa.binary()), b"\n")
+    owners, parts = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
+    lengths = pc.binary_length(parts).to_numpy().astype("i8")
+    starts = np.cumsum(lengths + 1) - lengths - 1
+    starts -= starts[lists.offsets.to_numpy()[owners]]
+    there = lengths > 0
+
+    lists = pc.split_pattern(parts.filter(pa.array(there)), b" ")
+    words = lists.flatten()
+    real = pc.greater(pc.binary_length(words), 0)
+    found = words.filter(real).dictionary_encode()
+    among = pc.list_parent_indices(lists).filter(real).to_numpy()
+    pairs = _distinct(among * len(found.dictionary) + found.indices.to_numpy())
+    return _Sentences(owners[there], starts[there], lengths[there],
+                      found.dictionary.to_numpy(zero_copy_only=False).tolist(),
+                      np.divmod(pairs, max(1, len(found.dictionary))))
+
+
+def _features(words: list[bytes]) -> np.ndarray:
+    """Three features of each word: itself and, so that unseen forms count too, its first and last
+    letters. Short words have only the first; the others are ``WEIGHTS``, which has no weight."""
     from xxhash import xxh32_intdigest
 
-    parts = (word, b"<" + word[:6], word[-6:] + b">") if len(word) > 6 else (word,)
-    return [xxh32_intdigest(part) % WEIGHTS for part in parts]
+    features = np.full((3, len(words)), WEIGHTS)
+    long = [i for i, word in enumerate(words) if len(word) > 6]
+    features[0] = [xxh32_intdigest(word) % WEIGHTS for word in words]
+    features[1, long] = [xxh32_intdigest(b"<" + words[i][:6]) % WEIGHTS for i in long]
+    features[2, long] = [xxh32_intdigest(words[i][-6:] + b">") % WEIGHTS for i in long]
+    return features
 
 
 @dataclass
@@ -60,39 +101,32 @@ def fit(texts: list[bytes], toxic: list[int], *, steps: int = 200, rate: float =
     Features in fewer than ``least_texts`` texts are left out. Toxic texts, which are
     rare, weigh more. Without documents of both kinds all sentences get the same odds.
     """
-    known: dict[bytes, list[int]] = {}
-    features, sentences, owners = [], [], []
-    for doc, text in enumerate(texts):
-        for sentence in _SENTENCE.findall(text.lower()):
-            for word in set(_WORD.findall(sentence)):
-                if word not in known:
-                    known[word] = _features(word)
-                features += known[word]
-                sentences += [len(owners)] * len(known[word])
-            owners.append(doc)
+    found = _sentences(texts)
+    owners, n_words, (sentences, words) = found.texts, len(found.words), found.pairs
     weights, bias = np.zeros(WEIGHTS), -5.0
     labels = np.array(toxic, dtype=bool)
-    if not labels.any() or labels.all() or not features:
+    if not labels.any() or labels.all() or not n_words:
         return SentenceModel(weights, bias if not labels.any() else 0.0)
-    features, sentences, owners = np.array(features), np.array(sentences), np.array(owners)
-    pairs = np.unique(features * len(texts) + owners[sentences]) // len(texts)
-    common = np.bincount(pairs, minlength=WEIGHTS)[features] >= least_texts
-    columns, places = np.unique(features[common], return_inverse=True)
-    sentences = sentences[common]
-    value = np.append(np.zeros(len(columns)), bias)
+    features = _features(found.words)
+    docs, held = np.divmod(_distinct(owners[sentences] * n_words + words), n_words)
+    times = np.bincount(_distinct(features[:, held] * len(texts) + docs) // len(texts))
+    common = (times[features] >= least_texts) & (features < WEIGHTS)
+    features, places = features[common], np.nonzero(common)[1]
+    value = np.append(weights, bias)
     speed = np.zeros_like(value)
     for _ in range(steps):
-        odds = value[-1] + np.bincount(sentences, value[places], len(owners))
+        of_words = np.bincount(places, value[features], n_words)
+        odds = value[-1] + np.bincount(sentences, of_words[words], len(owners))
         none = np.bincount(owners, np.logaddexp(0, odds), len(texts))  # -log of "no sentence is"
         pull = np.where(labels, -toxic_weight / np.expm1(np.maximum(none, 1e-3)), 1.0)
         pull = pull[owners] / (1 + np.exp(-odds))
-        slope = np.append(np.bincount(places, pull[sentences], len(columns)), pull.sum())
+        of_words = np.bincount(words, pull[sentences], n_words)
+        slope = np.append(np.bincount(features, of_words[places], WEIGHTS), pull.sum())
         slope = slope / len(texts) + decay * np.append(value[:-1], 0)
         # Words that are in nearly all sentences would otherwise make the steps overshoot.
         speed = 0.9 * speed + slope * min(1, STEEPEST / np.linalg.norm(slope))
         value -= rate * speed
-    weights[columns] = value[:-1]
-    return SentenceModel(weights, float(value[-1]))
+    return SentenceModel(value[:-1], float(value[-1]))
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, *, rows: int = SAMPLE_ROWS,
@@ -125,34 +159,23 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast((model.weights, model.bias))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import math
-
         weights, bias = sent.value
-        known: dict[bytes, float] = {}
-
-        def weight(word: bytes) -> float:
-            found = known.get(word)
-            if found is None:
-                found = known[word] = float(sum(weights[f] for f in _features(word)))
-            return found
-
-        for batch in slices(batches):
-            scores, offending = [], []
-            for data in batch["data"].to_pylist():
-                none, found = 0.0, []
-                for sentence in _SENTENCE.finditer(data.lower()):
-                    odds = bias + sum(map(weight, set(_WORD.findall(sentence[0]))))
-                    none += math.log1p(math.exp(odds)) if odds < 30 else odds
-                    if odds > 0:
-                        found.append({"start": sentence.start(), "length": len(sentence[0]),
-                                      "score": 1 / (1 + math.exp(-odds))})
-                scores.append(-math.expm1(-none))
-                offending.append(found)
-                if len(known) > _KEPT:
-                    known.clear()
-            yield pa.record_batch([batch["doc_id"], pa.array(scores, pa.float64()),
-                                   pa.array(offending, places)],
-                                  names=["doc_id", "score", "offending"])
+        weights = np.append(weights, 0.0)
+        for batch in slices(batches, 4 << 20):
+            found = _sentences(batch["data"].to_pylist())
+            sentences, words = found.pairs
+            of_words = weights[_features(found.words)].sum(axis=0)
+            odds = bias + np.bincount(sentences, of_words[words], len(found.texts))
+            none = np.bincount(found.texts, np.logaddexp(0, odds), batch.num_rows)
+            toxic = odds > 0
+            each = np.bincount(found.texts[toxic], minlength=batch.num_rows)
+            offending = pa.StructArray.from_arrays(
+                [found.starts[toxic], found.lengths[toxic], 1 / (1 + np.exp(-odds[toxic]))],
+                fields=[*places.value_type])
+            yield pa.record_batch(
+                [batch["doc_id"], pa.array(-np.expm1(-none)),
+                 pa.ListArray.from_arrays(np.append(0, np.cumsum(each)), offending, type=places)],
+                names=["doc_id", "score", "offending"])
 
     places = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()),
                                  ("score", pa.float64())]))

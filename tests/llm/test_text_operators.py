@@ -437,6 +437,29 @@ def test_toxic_sentences_are_learnt_from_document_labels(spark, nothing):
     assert toxicity.score_toxicity(nothing, toxicity.fit([], [])).count() == 0
 
 
+def test_sentences_are_scored_by_their_distinct_words(spark):
+    from xxhash import xxh32_intdigest
+
+    def odds(sentence: bytes) -> float:
+        parts = []
+        for word in set(re.findall(rb"[a-z\x80-\xff]+", sentence)):
+            parts += [word] + ([b"<" + word[:6], word[-6:] + b">"] if len(word) > 6 else [])
+        return model.bias + sum(model.weights[xxh32_intdigest(x) % toxicity.WEIGHTS] for x in parts)
+
+    model = toxicity.SentenceModel(np.random.default_rng(3).normal(size=toxicity.WEIGHTS), -0.5)
+    texts = [*TEXTS, (20, "..."), (20, " . a!b"), (None, "\n\nNo.  Stones? "), (21, "1 2 3. Überlänge\0x")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    got = toxicity.score_toxicity(docs, model).collect()
+    for (i, text), row in zip(texts, got, strict=True):
+        found = [(s.start(), len(s[0]), odds(s[0]))
+                 for s in re.finditer(rb"[^.!?\n]+", (text or "").encode().lower())]
+        none = math.prod(1 / (1 + math.exp(x)) for *_, x in found)
+        assert row.doc_id == i and row.score == pytest.approx(1 - none)
+        assert [(s.start, s.length) for s in row.offending] == [(a, n) for a, n, x in found if x > 0]
+        assert [s.score for s in row.offending] == pytest.approx(
+            [1 / (1 + math.exp(-x)) for *_, x in found if x > 0])
+
+
 def test_results_do_not_depend_on_the_number_of_cores(spark, tmp_path, monkeypatch):
     """Executors come and go between the reads of one job, and with them Spark's default parallelism."""
     path = str(tmp_path / "docs")
