op4_token_counts: hand rare words to the tokenizer without a detour

Symptom: after words were counted by arrays, the stage that runs rare words through the tokenizer was the slowest, at 81 task seconds on 0.51 GB.
Evidence: for 235,000 distinct words in one process, turning the Arrow array into Python objects took 0.5 CPU seconds and the tokenizer itself 1.1.
Fix: the array is converted as a whole through NumPy, which took 0.02 seconds for the same words.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 630 -> 479 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 4203 -> 2615 s, shuffle 5.09 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 320 -> 282 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 92 -> 92 MB.

@@ -96,7 +96,7 @@ def all_pieces(found: DataFrame, proto: bytes) -> DataFrame:
             yield done.select([ROW, "pieces"])
             batch = batch.filter(further)
             found = batch["term"].dictionary_encode()
-            terms = found.dictionary.to_pylist()
+            terms = found.dictionary.to_numpy(zero_copy_only=False).tolist()
             numbers = [known] if terms[:1] == [last] else []
             numbers += pieces(terms[len(numbers):])
             if terms:

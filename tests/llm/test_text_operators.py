@@ -79,6 +79,18 @@ def test_parts_of_many_texts_at_once_have_the_tokens_of_each_text():
         assert sum(pieces(parts or [])) == len(model.encode(text)), repr(text)
 
 
+def test_a_long_word_of_many_texts_counts_in_each(spark):
+    """It is too long for the frequent words, and its lines fill several slices of a task."""
+    from sentencepiece import SentencePieceProcessor
+
+    path = _tokenizer("piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    texts = {i: f"{'stone' * 2000} {i} {'door' * (i % 3)}" for i in range(400)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.n_tokens for r in token_counts.token_counts(docs, path).collect()}
+    assert got == {i: len(model.encode(t)) for i, t in texts.items()}
+
+
 def test_terms_are_counted_and_looked_up_text_by_text(spark):
     """Also those of repeated rows, of texts without terms and of rows that are not learnt from."""
     texts = [(1, "a b a", True), (1, "a b a", True), (2, "", True), (3, "b c", False), (4, "c", None)]
